@@ -554,7 +554,12 @@ def competitiveness_index(
     )
     overall = agg.agg(F.sum("_sum") / F.sum("total_postulantes")).scalar()
     n = F.col("total_postulantes")
-    index = 0.4 * n + 0.3 * F.col("diversidad_geografica") + 0.003 * F.col("_mean")
+    # Decimal weights keep the count terms exact; only the mean term is a double.
+    index = (
+        F.lit(Decimal("0.4")) * n
+        + F.lit(Decimal("0.3")) * F.col("diversidad_geografica")
+        + F.lit(Decimal("0.003")) * F.col("_mean")
+    )
     return (
         agg.where((n >= min_rows) & (F.col("diversidad_geografica") >= min_regions) & (F.col("_mean") > fee_factor * overall))
         .select(
@@ -741,7 +746,9 @@ def top_payers_by_region_and_programme(p: DataFrame, top: int = 5) -> DataFrame:
     rows = p.where(F.col("pago").isNotNull() & F.col("edad").isNotNull()).select(
         "uuid", "departamento", "escuela", "pago", "edad"
     )
-    tie = ["uuid", "escuela", "edad"]
+    # A per-row id as the last tiebreak numbers fully repeated rows the same way in every ranking.
+    rows = rows.withColumn("_rid", F.monotonically_increasing_id())
+    tie = ["uuid", "escuela", "edad", "_rid"]
     rows = with_row_numbers(rows, "pago", tie, by=["departamento"], descending=True, names={"row_number": "rank_pago_dept"})
     rows = with_row_numbers(rows, "pago", tie, by=["escuela"], descending=True, names={"row_number": "rank_pago_carrera"})
     rows = with_row_numbers(rows, "pago", tie, names={"ntile:4": "cuartil_pago_general"})
@@ -812,13 +819,14 @@ def fee_window_metrics(p: DataFrame) -> DataFrame:
 def fee_percentiles(p: DataFrame, limit: int | None = 30) -> DataFrame:
     """Highest-percentile paid applications with programme ranks, deciles and mean gaps."""
     rows = p.where(_paid() & F.col("edad").isNotNull()).select("uuid", "escuela", "pago", "edad")
+    rows = rows.withColumn("_rid", F.monotonically_increasing_id())
     rows = with_row_numbers(
-        rows, "pago", ["uuid", "edad"], by=["escuela"], descending=True,
+        rows, "pago", ["uuid", "edad", "_rid"], by=["escuela"], descending=True,
         names={"row_number": "rank_pago_carrera", "lag": "pago_anterior", "lead": "pago_siguiente"},
     )
     rows = with_value_ranks(rows, "edad", by=["escuela"], names={"dense_rank": "rank_edad_carrera"})
     rows = with_value_ranks(rows, "pago", names={"percent_rank": "percentil_pago_general"})
-    rows = with_row_numbers(rows, "pago", ["uuid", "edad"], names={"ntile:10": "decil_pago"})
+    rows = with_row_numbers(rows, "pago", ["uuid", "edad", "_rid"], names={"ntile:10": "decil_pago"})
     means = (
         p.where(_paid() & F.col("edad").isNotNull())
         .groupBy("escuela")
