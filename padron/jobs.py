@@ -113,6 +113,26 @@ def charges_to_sql_dump(spark: SparkSession, data_dir: str, out_dir: str | None
     return dump
 
 
+def admissions_report_run(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Register the tables and views, then compute and write every applicant report in order."""
+    from padron.plans.reports import ADMISSIONS_REPORTS, run_reports
+
+    register_source_tables(spark, data_dir)
+    p = applicants(spark, data_dir)
+    for view, builder in adm.VIEW_NAMES.items():
+        getattr(adm, view)(p).createOrReplaceTempView(builder)
+    return run_reports(spark, p, ADMISSIONS_REPORTS, out_dir or fresh_output_dir(spark, "informe_postulantes"))
+
+
+def municipal_report_run(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Register the charges table, then compute and write every charge report in order."""
+    from padron.plans.reports import MUNICIPAL_REPORTS, run_reports
+
+    raw = load_table(spark, data_dir, CHARGES)
+    raw.createOrReplaceTempView(CHARGES)
+    return run_reports(spark, conform_charges(raw), MUNICIPAL_REPORTS, out_dir or fresh_output_dir(spark, "informe_arbitrios"))
+
+
 # ---------------------------------------------------------------- applicant reports
 
 def applicant_profiles(spark, data_dir):
