@@ -749,10 +749,13 @@ def top_payers_by_region_and_programme(p: DataFrame, top: int = 5) -> DataFrame:
     # A per-row id as the last tiebreak numbers fully repeated rows the same way in every ranking.
     rows = rows.withColumn("_rid", F.monotonically_increasing_id())
     tie = ["uuid", "escuela", "edad", "_rid"]
+    base = rows
     rows = with_row_numbers(rows, "pago", tie, by=["departamento"], descending=True, names={"row_number": "rank_pago_dept"})
-    rows = with_row_numbers(rows, "pago", tie, by=["escuela"], descending=True, names={"row_number": "rank_pago_carrera"})
-    rows = with_row_numbers(rows, "pago", tie, names={"ntile:4": "cuartil_pago_general"})
-    rows = with_value_ranks(rows, "edad", names={"percent_rank": "_pr_edad"})
+    rows = with_row_numbers(
+        rows, "pago", tie, by=["escuela"], descending=True, names={"row_number": "rank_pago_carrera"}, stats_from=base
+    )
+    rows = with_row_numbers(rows, "pago", tie, names={"ntile:4": "cuartil_pago_general"}, stats_from=base)
+    rows = with_value_ranks(rows, "edad", names={"percent_rank": "_pr_edad"}, stats_from=base)
     stats = (
         p.where(F.col("pago").isNotNull())
         .groupBy("departamento")
@@ -788,16 +791,21 @@ def fee_window_metrics(p: DataFrame) -> DataFrame:
     aggregate joined back.
     """
     rows = p.where(_paid()).select("uuid", "departamento", "escuela", "pago", "edad")
+    base = rows
     rows = with_row_numbers(
         rows, "pago", ["uuid", "escuela", "edad"], by=["departamento"], descending=True,
         names={"row_number": "ranking_pago_dept", "lag": "pago_anterior", "lead": "pago_siguiente"},
     )
     rows = with_value_ranks(
-        rows, "pago", by=["departamento"], descending=True, names={"running_mean": "edad_prom_dept"}, running_mean_of="edad"
+        rows, "pago", by=["departamento"], descending=True, names={"running_mean": "edad_prom_dept"},
+        running_mean_of="edad", stats_from=base,
+    )
+    rows = with_value_ranks(
+        rows, "pago", by=["escuela"], descending=True, names={"rank": "rank_pago_carrera"}, stats_from=base
     )
-    rows = with_value_ranks(rows, "pago", by=["escuela"], descending=True, names={"rank": "rank_pago_carrera"})
     rows = with_value_ranks(
-        rows, "pago", descending=True, names={"dense_rank": "dense_rank_general", "percent_rank": "percentil_pago"}
+        rows, "pago", descending=True, names={"dense_rank": "dense_rank_general", "percent_rank": "percentil_pago"},
+        stats_from=base,
     )
     totals = (
         p.where(_paid())
@@ -820,13 +828,14 @@ def fee_percentiles(p: DataFrame, limit: int | None = 30) -> DataFrame:
     """Highest-percentile paid applications with programme ranks, deciles and mean gaps."""
     rows = p.where(_paid() & F.col("edad").isNotNull()).select("uuid", "escuela", "pago", "edad")
     rows = rows.withColumn("_rid", F.monotonically_increasing_id())
+    base = rows
     rows = with_row_numbers(
         rows, "pago", ["uuid", "edad", "_rid"], by=["escuela"], descending=True,
         names={"row_number": "rank_pago_carrera", "lag": "pago_anterior", "lead": "pago_siguiente"},
     )
-    rows = with_value_ranks(rows, "edad", by=["escuela"], names={"dense_rank": "rank_edad_carrera"})
-    rows = with_value_ranks(rows, "pago", names={"percent_rank": "percentil_pago_general"})
-    rows = with_row_numbers(rows, "pago", ["uuid", "edad", "_rid"], names={"ntile:10": "decil_pago"})
+    rows = with_value_ranks(rows, "edad", by=["escuela"], names={"dense_rank": "rank_edad_carrera"}, stats_from=base)
+    rows = with_value_ranks(rows, "pago", names={"percent_rank": "percentil_pago_general"}, stats_from=base)
+    rows = with_row_numbers(rows, "pago", ["uuid", "edad", "_rid"], names={"ntile:10": "decil_pago"}, stats_from=base)
     means = (
         p.where(_paid() & F.col("edad").isNotNull())
         .groupBy("escuela")

@@ -38,8 +38,9 @@ def fee_age_numeric_features(p: DataFrame) -> DataFrame:
     computed from count histograms, not from a window over the whole table.
     """
     rows = p.where((F.col("pago") > 0) & F.col("edad").isNotNull()).select("uuid", "edad", "pago")
+    base = rows
     rows = with_row_numbers(rows, "pago", ["uuid", "edad"], names={"ntile:4": "cuartil_pago"})
-    rows = with_value_ranks(rows, "edad", names={"percent_rank": "percentil_edad"})
+    rows = with_value_ranks(rows, "edad", names={"percent_rank": "percentil_edad"}, stats_from=base)
     return rows.select(
         "uuid",
         "edad",
