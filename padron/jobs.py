@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from padron.plans import admissions as adm
 from padron.plans import enrichment as enr
 from padron.plans import municipal as mun
+from padron.plans import quality
 from padron.session import fresh_output_dir
 from padron.sources import delimited, sqldump
 from padron.sources.tables import (
@@ -467,3 +468,13 @@ def distinct_park_charges(spark, data_dir):
 
 def top_taxpayers_by_total_charge(spark, data_dir):
     return mun.top_taxpayers_by_total_charge(charges(spark, data_dir), limit=10)
+
+
+# ---------------------------------------------------------------- data quality
+
+def applicant_repeat_deliveries(spark, data_dir):
+    return quality.applicant_repeat_deliveries(applicants(spark, data_dir))
+
+
+def district_name_variants(spark, data_dir):
+    return quality.district_name_variants(charges(spark, data_dir))
