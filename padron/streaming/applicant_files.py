@@ -14,16 +14,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from padron.sources.delimited import checked_header, header_names, typed_applicants
+from padron.sources.delimited import checked_header, header_names, header_positions, typed_applicants
 
 BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
 
 def file_lines(files: DataFrame, encoding: str = "ISO-8859-1") -> DataFrame:
-    """Data lines of whole files with their file's validated header names.
+    """Data lines of whole files with their file's validated header positions.
 
     Input rows are files (``path``, ``content``); output rows are
-    ``archivo``, ``linea`` (1-based), ``texto`` and ``_names``.
+    ``archivo``, ``linea`` (1-based), ``texto`` and the header positions.
     """
     text = F.decode(F.col("content"), encoding)
     lines = F.transform(F.split(text, "\n", -1), lambda x: F.regexp_replace(x, r"\r+$", ""))
@@ -38,9 +38,13 @@ def file_lines(files: DataFrame, encoding: str = "ISO-8859-1") -> DataFrame:
         checked_header(header_names(F.element_at(nonblank, 1)), F.col("archivo")).alias("_names"),
         F.array_position(F.col("_lines"), F.element_at(nonblank, 1)).alias("_hline"),
     )
-    exploded = with_header.select("archivo", "_names", "_hline", F.posexplode("_lines").alias("_pos", "texto"))
+    positions = header_positions(F.col("_names"))
+    exploded = with_header.select(
+        "archivo", "_hline", *positions, F.posexplode("_lines").alias("_pos", "texto")
+    )
+    at_cols = [c for c in exploded.columns if c.startswith("_at_")]
     return exploded.where((F.col("_pos") + 1 > F.col("_hline")) & (F.col("texto") != "")).select(
-        "archivo", (F.col("_pos") + 1).cast("long").alias("linea"), "texto", "_names"
+        "archivo", (F.col("_pos") + 1).cast("long").alias("linea"), "texto", *at_cols
     )
 
 
