@@ -356,16 +356,15 @@ def revenue_concentration(c: DataFrame, limit: int = 20) -> DataFrame:
             _rows().alias("num_predios"),
         )
     )
-    stats = groups.agg(F.sum("total_contribuyente").alias("_grand"), _rows().alias("_groups"))
-    grand = stats.select("_grand").scalar()
-    n_groups = stats.select("_groups").scalar()
+    stats = groups.agg(F.struct(F.sum("total_contribuyente").alias("grand"), _rows().alias("groups")).alias("s"))
     order = [F.desc_nulls_last("total_contribuyente"), F.asc_nulls_first("cod_contribuyente"), F.asc_nulls_first("distrito")]
     top = groups.orderBy(*order).limit(limit)
-    pos = F.row_number().over(Window.orderBy(*order)) - 1
+    # The grand total and the number of groups come from one scalar subquery, bound once.
+    top = top.withColumn("_s", stats.scalar()).withColumn("_pos", F.row_number().over(Window.orderBy(*order)) - 1)
     return top.select(
         "cod_contribuyente", "distrito", "total_contribuyente", "participacion_promedio", "num_predios",
-        rnd(F.col("total_contribuyente") * 100 / grand, 4).alias("participacion_total_pct"),
-        ntile_of(pos, n_groups, 10).alias("decil"),
+        rnd(F.col("total_contribuyente") * 100 / F.col("_s.grand"), 4).alias("participacion_total_pct"),
+        ntile_of(F.col("_pos"), F.col("_s.groups"), 10).alias("decil"),
     ).orderBy(*order)
 
 
