@@ -79,7 +79,7 @@ def application_date_features(p: DataFrame, as_of: dt.datetime | Column | None =
         birth.alias("anio_nacimiento_estimado"),
         today.alias("fecha_actual"),
         now.alias("timestamp_actual"),
-        F.make_date(year, F.lit(1), F.lit(1)).alias("fecha_postulacion"),
+        F.try_to_date(F.concat(F.lpad(year.cast("string"), 4, "0"), F.lit("-01-01")), "yyyy-MM-dd").alias("fecha_postulacion"),
         F.year(today).alias("anio_actual"),
         (F.year(today) - year).cast("int").alias("anios_desde_postulacion"),
         F.date_format(today, "dd/MM/yyyy").alias("fecha_formateada"),

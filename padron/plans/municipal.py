@@ -363,7 +363,7 @@ def revenue_concentration(c: DataFrame, limit: int = 20) -> DataFrame:
     top = top.withColumn("_s", stats.scalar()).withColumn("_pos", F.row_number().over(Window.orderBy(*order)) - 1)
     return top.select(
         "cod_contribuyente", "distrito", "total_contribuyente", "participacion_promedio", "num_predios",
-        rnd(F.col("total_contribuyente") * 100 / F.col("_s.grand"), 4).alias("participacion_total_pct"),
+        rnd(F.try_divide(F.col("total_contribuyente") * 100, F.col("_s.grand")), 4).alias("participacion_total_pct"),
         ntile_of(F.col("_pos"), F.col("_s.groups"), 10).alias("decil"),
     ).orderBy(*order)
 

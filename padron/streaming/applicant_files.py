@@ -35,8 +35,11 @@ def file_lines(files: DataFrame, encoding: str = "ISO-8859-1") -> DataFrame:
     with_header = with_lines.select(
         "archivo",
         "_lines",
-        checked_header(header_names(F.element_at(nonblank, 1)), F.col("archivo")).alias("_names"),
-        F.array_position(F.col("_lines"), F.element_at(nonblank, 1)).alias("_hline"),
+        # A file with no non-blank line has no header and no data: it yields no rows.
+        F.when(
+            F.size(nonblank) > 0, checked_header(header_names(F.try_element_at(nonblank, F.lit(1))), F.col("archivo"))
+        ).alias("_names"),
+        F.array_position(F.col("_lines"), F.try_element_at(nonblank, F.lit(1))).alias("_hline"),
     )
     positions = header_positions(F.col("_names"))
     exploded = with_header.select(

@@ -43,6 +43,7 @@ def test_stream_restart_no_loss_no_repeat(spark):
     q.awaitTermination()
     for k in (3, 4):
         _write(landing, f"LISTA_{k}.csv", _file_lines(k))
+    _write(landing, "LISTA_5.csv", ["", ""])  # a delivered file with blank lines only
     # A second run from the same checkpoint takes only the new files.
     q = start_applicant_ingest(spark, landing, table, ckpt, available_now=True, max_files_per_trigger=1)
     q.awaitTermination()
