@@ -193,3 +193,21 @@ def test_waste_median_is_an_input_value_near_the_middle(spark, folder):
                       .select("monto_residuos_solidos").collect())
         ks = [i + 1 for i, v in enumerate(vals) if v == row["mediana"]]
         assert ks and min(abs(k - -(-len(vals) // 2)) for k in ks) <= 0.0001 * len(vals) + 1
+
+
+def test_hot_key_pairs_are_split_but_complete(spark):
+    """A key with many pairs is cut into buckets; the pairs are the same as a plain join."""
+    from padron.operators.groups import split_hot_key_join
+
+    rows = [{"cod_contribuyente": "HOT", "distrito": "D", "periodo": "2024", "monto_serenazgo": float(i)} for i in range(40)]
+    rows += [{"cod_contribuyente": "HOT", "distrito": "D", "periodo": "2025", "monto_serenazgo": float(i)} for i in range(30)]
+    rows += [{"cod_contribuyente": "C", "distrito": "D", "periodo": p, "monto_serenazgo": 1.0} for p in ("2024", "2025")]
+    c = charges(spark, rows)
+    split = mun.patrol_change(c, pairs_per_task=100)
+    plain = mun.patrol_change(c, pairs_per_task=10**9)
+    assert split.count() == 40 * 30 + 1
+    assert sorted(split.collect()) == sorted(plain.collect())
+    left = spark.createDataFrame([(1, "x"), (1, "y"), (None, "z")], "k int, l string")
+    right = spark.createDataFrame([(1, "p"), (1, "q"), (1, "r"), (None, "s")], "j int, r string")
+    got = split_hot_key_join(left, right, ["k"], ["j"], pairs_per_task=2)
+    assert sorted((r["l"], r["r"]) for r in got.collect()) == sorted((a, b) for a in "xy" for b in "pqr")
