@@ -1,4 +1,4 @@
-"""Whole report runs: every applicant or charge report in notebook order.
+"""Whole report runs: every applicant or charge report, in the order the analysis presents them.
 
 A run loads and registers the source tables and the reusable views, then
 computes each report and writes it as parquet below one output folder.  It

@@ -18,6 +18,7 @@ def test_slices():
 
 
 def test_connection_and_types():
+    # Host, database and user are made up for the test; nothing connects to them.
     conn = Connection("jdbc:postgresql://host/db", "org.postgresql.Driver", {"user": "u"})
     assert conn.options() == {"url": "jdbc:postgresql://host/db", "user": "u", "driver": "org.postgresql.Driver"}
     opt = column_types_option({"uuid": APPLICANT_TYPES["uuid"], "edad": APPLICANT_TYPES["edad"]})
