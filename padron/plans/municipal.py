@@ -300,16 +300,16 @@ def multi_period_taxpayers(c: DataFrame) -> DataFrame:
 
 
 def patrol_change(
-    c: DataFrame, before: str = "2024", after: str = "2025", pairs_per_task: int = 5_000_000
+    c: DataFrame, before: str = "2024", after: str = "2025", pairs_per_bucket: int = 500_000
 ) -> DataFrame:
     """Every ``before`` row paired with every ``after`` row of the same taxpayer and district.
 
     One taxpayer can hold a large share of all rows in every period, so its
-    pairs are split over several tasks once they exceed ``pairs_per_task``.
+    pairs are split over several tasks once they exceed ``pairs_per_bucket``.
     """
     names = {"cod_contribuyente": "contribuyente", "distrito": "distrito", SERENAZGO: "monto"}
     pairs = compare_periods(
-        c, ["cod_contribuyente", "distrito"], "periodo_texto", before, after, SERENAZGO, names, pairs_per_task
+        c, ["cod_contribuyente", "distrito"], "periodo_texto", before, after, SERENAZGO, names, pairs_per_bucket
     )
     return pairs.select(
         f"contribuyente_{before}", f"distrito_{before}", f"monto_{before}",

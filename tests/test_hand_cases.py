@@ -203,11 +203,11 @@ def test_hot_key_pairs_are_split_but_complete(spark):
     rows += [{"cod_contribuyente": "HOT", "distrito": "D", "periodo": "2025", "monto_serenazgo": float(i)} for i in range(30)]
     rows += [{"cod_contribuyente": "C", "distrito": "D", "periodo": p, "monto_serenazgo": 1.0} for p in ("2024", "2025")]
     c = charges(spark, rows)
-    split = mun.patrol_change(c, pairs_per_task=100)
-    plain = mun.patrol_change(c, pairs_per_task=10**9)
+    split = mun.patrol_change(c, pairs_per_bucket=100)
+    plain = mun.patrol_change(c, pairs_per_bucket=10**9)
     assert split.count() == 40 * 30 + 1
     assert sorted(split.collect()) == sorted(plain.collect())
     left = spark.createDataFrame([(1, "x"), (1, "y"), (None, "z")], "k int, l string")
     right = spark.createDataFrame([(1, "p"), (1, "q"), (1, "r"), (None, "s")], "j int, r string")
-    got = split_hot_key_join(left, right, ["k"], ["j"], pairs_per_task=2)
+    got = split_hot_key_join(left, right, ["k"], ["j"], pairs_per_bucket=2)
     assert sorted((r["l"], r["r"]) for r in got.collect()) == sorted((a, b) for a in "xy" for b in "pqr")
