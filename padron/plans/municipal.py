@@ -267,15 +267,19 @@ def multi_period_taxpayers(c: DataFrame) -> DataFrame:
     """Taxpayers billed in more than one period, with their sorted period list.
 
     The list holds every non-NULL stored period of the taxpayer's rows,
-    repeats kept.  It is built from per-period counts (one row per taxpayer
-    and period), so the aggregation collects at most one entry per distinct
-    period and the repeats are expanded afterwards, row by row.
+    repeats kept, and is repeated on each of the taxpayer's distinct
+    (district, parks charge) rows.  It is built from per-period counts (one
+    entry per taxpayer and distinct period), so the aggregation never
+    gathers a taxpayer's rows; it is expanded once per taxpayer, before the
+    join, which then copies it to each triple.  Rows are ordered by the
+    number of periods and then by their key, so the order is deterministic.
     """
     per_period = (
         c.where(F.col("periodo_texto").isNotNull())
         .groupBy("cod_contribuyente", "periodo_texto")
         .agg(_rows().alias("_k"))
     )
+    periods = F.flatten(F.transform("_pk", lambda x: F.array_repeat(x["periodo_texto"], x["_k"].cast("int"))))
     lists = (
         per_period.groupBy("cod_contribuyente")
         .agg(
@@ -283,19 +287,18 @@ def multi_period_taxpayers(c: DataFrame) -> DataFrame:
             F.sort_array(F.collect_list(F.struct("periodo_texto", "_k"))).alias("_pk"),
         )
         .where(F.col("num_periodos") > 1)
-        .select(
-            "cod_contribuyente",
-            "num_periodos",
-            F.flatten(F.transform("_pk", lambda x: F.array_repeat(x["periodo_texto"], x["_k"].cast("int")))).alias(
-                "periodos"
-            ),
-        )
+        .select("cod_contribuyente", "num_periodos", periods.alias("periodos"))
     )
     triples = c.select("cod_contribuyente", "distrito", PARQUE).distinct()
     return (
         lists.join(triples, "cod_contribuyente", "inner")
         .select("cod_contribuyente", "num_periodos", "periodos", "distrito", PARQUE)
-        .orderBy(F.desc("num_periodos"))
+        .orderBy(
+            F.desc("num_periodos"),
+            F.asc_nulls_first("cod_contribuyente"),
+            F.asc_nulls_first("distrito"),
+            F.asc_nulls_first(PARQUE),
+        )
     )
 
 
