@@ -11,15 +11,19 @@ from pyspark.sql import SparkSession
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder (``spark.checkpoint.dir``).
 
-    On a cluster this names shared storage that every executor can reach.  When
-    the session has none (a local run or a test), a fresh folder is created and
-    set, so that ``DataFrame.checkpoint`` and written tables work the same way.
+    On a cluster this names shared storage that every executor can reach, and
+    a cluster session without it is refused: a folder on the driver's disk
+    would not survive the loss of the machine that wrote it.  A local session
+    (a single machine, as in tests) without one gets a fresh folder, so that
+    ``DataFrame.checkpoint`` and written tables work the same way.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
     if not current:
         current = spark.conf.get("spark.checkpoint.dir", None)
         if not current:
+            if not sc.master.startswith("local"):
+                raise ValueError("set spark.checkpoint.dir to a folder on storage shared by the cluster")
             current = tempfile.mkdtemp(prefix="padron-")
         sc.setCheckpointDir(current)
         current = sc.getCheckpointDir() or current
