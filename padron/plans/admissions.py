@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from padron.functions.columns import classify, count_where, mean_where, rnd
 from padron.operators.groups import lookup, share_of_total, shannon_diversity, stack_segments
-from padron.operators.ranking import with_row_numbers, with_value_ranks
+from padron.operators.ranking import value_histogram, with_row_numbers, with_value_ranks
 from padron.operators.stats import profile
 
 ALL_COLUMNS = (
@@ -742,15 +742,28 @@ def top_payers_by_region_and_programme(p: DataFrame, top: int = 5) -> DataFrame:
     Row numbers, the global quartile and the global age percentile come from
     count histograms (``padron.operators.ranking``), never from a window over
     a whole region or the whole table.
+
+    Only fees among the ``top`` highest of some region or programme can be
+    reported, so the rows are first narrowed to those fees (a semi-join with
+    a small set of values).  All rows with such a fee stay, so every tie
+    block a reported row is numbered in (region and fee, programme and fee,
+    fee) is whole, and the histograms still count all rows: the numbers are
+    those over the whole table.
     """
-    rows = p.where(F.col("pago").isNotNull() & F.col("edad").isNotNull()).select(
+    base = p.where(F.col("pago").isNotNull() & F.col("edad").isNotNull()).select(
         "uuid", "departamento", "escuela", "pago", "edad"
     )
     # A per-row id as the last tiebreak numbers fully repeated rows the same way in every ranking.
-    rows = rows.withColumn("_rid", F.monotonically_increasing_id())
+    base = base.withColumn("_rid", F.monotonically_increasing_id())
     tie = ["uuid", "escuela", "edad", "_rid"]
-    base = rows
-    rows = with_row_numbers(rows, "pago", tie, by=["departamento"], descending=True, names={"row_number": "rank_pago_dept"})
+    top_fees = [
+        value_histogram(base, "pago", [group], descending=True).where(F.col("_ahead") < top).select("pago")
+        for group in ("departamento", "escuela")
+    ]
+    rows = base.join(top_fees[0].union(top_fees[1]).distinct(), "pago", "left_semi").select(*base.columns)
+    rows = with_row_numbers(
+        rows, "pago", tie, by=["departamento"], descending=True, names={"row_number": "rank_pago_dept"}, stats_from=base
+    )
     rows = with_row_numbers(
         rows, "pago", tie, by=["escuela"], descending=True, names={"row_number": "rank_pago_carrera"}, stats_from=base
     )
@@ -825,13 +838,24 @@ def fee_window_metrics(p: DataFrame) -> DataFrame:
 
 
 def fee_percentiles(p: DataFrame, limit: int | None = 30) -> DataFrame:
-    """Highest-percentile paid applications with programme ranks, deciles and mean gaps."""
-    rows = p.where(_paid() & F.col("edad").isNotNull()).select("uuid", "escuela", "pago", "edad")
-    rows = rows.withColumn("_rid", F.monotonically_increasing_id())
-    base = rows
+    """Highest-percentile paid applications with programme ranks, deciles and mean gaps.
+
+    The percentile grows with the fee, so only rows whose fee is among the
+    ``limit`` highest (ties included) can be reported.  With a limit, the
+    per-row ranking work runs on those rows only; every histogram still
+    counts all rows, and whole tie blocks of the kept fees stay together, so
+    the ranks of the kept rows are those over the whole table.
+    """
+    base = p.where(_paid() & F.col("edad").isNotNull()).select("uuid", "escuela", "pago", "edad")
+    base = base.withColumn("_rid", F.monotonically_increasing_id())
+    rows = base
+    if limit is not None:
+        lowest_kept = base.orderBy(F.desc("pago")).limit(limit).agg(F.min("pago"))
+        rows = base.where(F.col("pago") >= lowest_kept.scalar())
     rows = with_row_numbers(
         rows, "pago", ["uuid", "edad", "_rid"], by=["escuela"], descending=True,
         names={"row_number": "rank_pago_carrera", "lag": "pago_anterior", "lead": "pago_siguiente"},
+        stats_from=base,
     )
     rows = with_value_ranks(rows, "edad", by=["escuela"], names={"dense_rank": "rank_edad_carrera"}, stats_from=base)
     rows = with_value_ranks(rows, "pago", names={"percent_rank": "percentil_pago_general"}, stats_from=base)

@@ -61,3 +61,21 @@ def test_result_does_not_depend_on_partitioning(spark, sf001, build):
     a, b = one.collect(), many.collect()
     # Copies of a fully repeated row may swap row numbers; compare the rest.
     assert as_multiset(a) == as_multiset(b)
+
+
+@pytest.mark.parametrize("k", [1, 3, 30])
+def test_fee_percentile_cut_equals_head_of_whole_ranking(spark, odd, k):
+    p = jobs.applicants(spark, odd)
+    whole = adm.fee_percentiles(p, limit=None).limit(k).collect()
+    assert adm.fee_percentiles(p, limit=k).collect() == whole
+
+
+def test_fee_percentile_cut_keeps_whole_tie_blocks(spark):
+    # Seven rows share the second-highest fee, so the cut after three rows
+    # falls inside that tie block; ranks, neighbours and tiles must still
+    # count every row.
+    rows = [("u0", "A", 900, 20)] + [(f"t{i}", "AB"[i % 2], 500, 18 + i) for i in range(7)]
+    rows += [(f"l{i}", "AB"[i % 2], 100 + i, 30) for i in range(12)]
+    p = spark.createDataFrame(rows, "uuid string, escuela string, pago int, edad int")
+    for k in (1, 2, 3, 8, 9):
+        assert adm.fee_percentiles(p, limit=k).collect() == adm.fee_percentiles(p, limit=None).limit(k).collect()
