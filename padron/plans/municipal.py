@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from padron.functions.columns import count_where, rnd
-from padron.operators.groups import compare_periods
+from padron.operators.groups import compare_periods, split_hot_key_join
 from padron.operators.ranking import ntile_of
 
 PARQUE = "monto_parque_jardin"
@@ -263,16 +263,23 @@ def taxpayer_patrol_vs_district_mean(c: DataFrame, min_rows: int = 1) -> DataFra
     )
 
 
-def multi_period_taxpayers(c: DataFrame) -> DataFrame:
+def multi_period_taxpayers(c: DataFrame, entries_per_bucket: int = 2_000_000, ordered: bool = False) -> DataFrame:
     """Taxpayers billed in more than one period, with their sorted period list.
 
     The list holds every non-NULL stored period of the taxpayer's rows,
     repeats kept, and is repeated on each of the taxpayer's distinct
     (district, parks charge) rows.  It is built from per-period counts (one
     entry per taxpayer and distinct period), so the aggregation never
-    gathers a taxpayer's rows; it is expanded once per taxpayer, before the
-    join, which then copies it to each triple.  Rows are ordered by the
-    number of periods and then by their key, so the order is deterministic.
+    gathers a taxpayer's rows, and expanded once per taxpayer before the
+    join copies it to each triple.
+
+    The output of a taxpayer is its list length times its triples, which
+    for one large taxpayer can be most of all output bytes, so the join is
+    split by that weight (``entries_per_bucket`` list entries per bucket)
+    and no task writes a whole taxpayer.  ``ordered`` sorts the rows by the
+    number of periods (descending) and then by their key, for display; a
+    range sort keeps one taxpayer's rows together and balances rows, not
+    bytes, so it is off for bulk output.
     """
     per_period = (
         c.where(F.col("periodo_texto").isNotNull())
@@ -284,21 +291,23 @@ def multi_period_taxpayers(c: DataFrame) -> DataFrame:
         per_period.groupBy("cod_contribuyente")
         .agg(
             _rows().alias("num_periodos"),
+            F.sum("_k").alias("_len"),
             F.sort_array(F.collect_list(F.struct("periodo_texto", "_k"))).alias("_pk"),
         )
         .where(F.col("num_periodos") > 1)
-        .select("cod_contribuyente", "num_periodos", periods.alias("periodos"))
+        .select("cod_contribuyente", "num_periodos", "_len", periods.alias("periodos"))
     )
-    triples = c.select("cod_contribuyente", "distrito", PARQUE).distinct()
-    return (
-        lists.join(triples, "cod_contribuyente", "inner")
-        .select("cod_contribuyente", "num_periodos", "periodos", "distrito", PARQUE)
-        .orderBy(
-            F.desc("num_periodos"),
-            F.asc_nulls_first("cod_contribuyente"),
-            F.asc_nulls_first("distrito"),
-            F.asc_nulls_first(PARQUE),
-        )
+    triples = c.select(F.col("cod_contribuyente").alias("_cod"), "distrito", PARQUE).distinct()
+    out = split_hot_key_join(
+        lists, triples, ["cod_contribuyente"], ["_cod"], pairs_per_bucket=entries_per_bucket, left_weight=F.col("_len")
+    ).select("cod_contribuyente", "num_periodos", "periodos", "distrito", PARQUE)
+    if not ordered:
+        return out
+    return out.orderBy(
+        F.desc("num_periodos"),
+        F.asc_nulls_first("cod_contribuyente"),
+        F.asc_nulls_first("distrito"),
+        F.asc_nulls_first(PARQUE),
     )
 
 
