@@ -312,22 +312,26 @@ def multi_period_taxpayers(c: DataFrame, entries_per_bucket: int = 2_000_000, or
 
 
 def patrol_change(
-    c: DataFrame, before: str = "2024", after: str = "2025", pairs_per_bucket: int = 500_000
+    c: DataFrame, before: str = "2024", after: str = "2025", pairs_per_bucket: int = 500_000, ordered: bool = False
 ) -> DataFrame:
     """Every ``before`` row paired with every ``after`` row of the same taxpayer and district.
 
     One taxpayer can hold a large share of all rows in every period, so its
     pairs are split over several tasks once they exceed ``pairs_per_bucket``.
+    ``ordered`` sorts the pairs by change, largest first (NULL last), for
+    display; a global sort builds the pairs twice (once to sample the range
+    bounds) and sorts all of them, so it is off for bulk output.
     """
     names = {"cod_contribuyente": "contribuyente", "distrito": "distrito", SERENAZGO: "monto"}
     pairs = compare_periods(
         c, ["cod_contribuyente", "distrito"], "periodo_texto", before, after, SERENAZGO, names, pairs_per_bucket
     )
-    return pairs.select(
+    out = pairs.select(
         f"contribuyente_{before}", f"distrito_{before}", f"monto_{before}",
         f"contribuyente_{after}", f"distrito_{after}", f"monto_{after}",
         rnd(F.col(f"monto_{after}") - F.col(f"monto_{before}"), 2).alias("variacion_monto"),
-    ).orderBy(F.desc_nulls_last("variacion_monto"))
+    )
+    return out.orderBy(F.desc_nulls_last("variacion_monto")) if ordered else out
 
 
 # ---------------------------------------------------------------- windows and rankings

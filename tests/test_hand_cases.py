@@ -207,6 +207,8 @@ def test_hot_key_pairs_are_split_but_complete(spark):
     plain = mun.patrol_change(c, pairs_per_bucket=10**9)
     assert split.count() == 40 * 30 + 1
     assert sorted(split.collect()) == sorted(plain.collect())
+    ordered = [r["variacion_monto"] for r in mun.patrol_change(c, pairs_per_bucket=100, ordered=True).collect()]
+    assert ordered == sorted(ordered, reverse=True) and len(ordered) == 40 * 30 + 1
     left = spark.createDataFrame([(1, "x"), (1, "y"), (None, "z")], "k int, l string")
     right = spark.createDataFrame([(1, "p"), (1, "q"), (1, "r"), (None, "s")], "j int, r string")
     got = split_hot_key_join(left, right, ["k"], ["j"], pairs_per_bucket=2)
