@@ -2,15 +2,18 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from padron.llm.lm_scoring import score_texts
 from padron.llm.near_duplicates import near_duplicate_groups
 from padron.llm.packing import pack_documents
+from padron.llm.quality import judge_quality
 from padron.llm.secret_scan import find_secrets
 from padron.llm.text import stored
 from padron.llm.token_files import read_token_files, write_token_files
 from padron.llm.tokenizing import tokenizer_file
+from padron.llm.toxicity import toxic_documents
 from padron.llm.url_filter import UrlRule, judge_urls
 from padron.session import fresh_output_dir
 
@@ -58,3 +61,25 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups all near-duplicate documents."""
     return near_duplicate_groups(table(spark, data_dir, "documents"))
+
+
+def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Counts and the quality verdict of every document."""
+    return judge_quality(table(spark, data_dir, "documents"))
+
+
+def _remainder(column: str) -> Column:
+    return F.crc32(F.col(column).cast("string").cast("binary")) % 5
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Scores every document for toxicity; a fifth of the labels is held out."""
+    labels = table(spark, data_dir, "labels").where(_remainder("doc_id") != 0)
+    found = toxic_documents(table(spark, data_dir, "documents"), labels)
+    return found.select("doc_id", (_remainder("doc_id") == 0).alias("held_out"), "score",
+                        (F.col("score") >= 0.5).cast("int").alias("predicted"), "passages")
+
+
+def text_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Scores every document under a model of four fifths of them."""
+    return score_texts(table(spark, data_dir, "documents"), _remainder("doc_id") == 1, tokenizer_file("word_bpe_49k.json"))

@@ -26,3 +26,13 @@ def stored(df: DataFrame, name: str, codec: str = "zstd") -> DataFrame:
     path = fresh_output_dir(df.sparkSession, name)
     df.write.option("compression", codec).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+_LETTERS = bytes(
+    b + 32 if 65 <= b <= 90 else b if b >= 128 or chr(b).isalnum() else 32 for b in range(256)
+)
+
+
+def plain_words(text: str | None) -> list[bytes]:
+    """Words without ASCII punctuation, A-Z lower-cased, as UTF-8."""
+    return (text or "").encode("utf-8", "replace").translate(_LETTERS).split()
