@@ -38,15 +38,15 @@ class PieceVocabulary:
             self.pieces[number] = bytes(letters[c] for c in body)
         self.distinct = set(self.pieces.values()) | {bytes([b]) for b in range(256)}
 
-    def count(self, words: list[bytes], weights: list[int], inner: Counter, last: Counter) -> None:
+    def count(self, words: list[bytes], inner: Counter, last: Counter) -> None:
         """Adds the pieces that the tokenizer cuts each word into, inner and last ones apart."""
         texts = [w.decode("utf-8", "replace") for w in words]
-        for coded, weight in zip(self.tokenizer.encode_batch_fast(texts, add_special_tokens=False), weights):
+        for coded in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False):
             ids = [i for i in coded.ids if i in self.pieces]
             for i in ids[:-1]:
-                inner[self.pieces[i]] += weight
+                inner[self.pieces[i]] += 1
             for i in ids[-1:]:
-                last[self.pieces[i]] += weight
+                last[self.pieces[i]] += 1
 
 
 class Lattice:
@@ -99,18 +99,21 @@ def _word_counts(documents: DataFrame) -> DataFrame:
 
 
 def _piece_counts(words: DataFrame, vocabulary: str) -> tuple[dict[bytes, int], dict[bytes, int]]:
-    """How often each piece stands inside and at the end of training words; at most two rows per piece."""
+    """How many distinct training words hold each piece inside and at their end; at most two rows per piece.
+
+    Distinct words count once each, as it is new words that the pieces have to explain.
+    """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pieces, inner, last = PieceVocabulary(vocabulary), Counter(), Counter()
         for batch in batches:
-            pieces.count(batch["word"].to_pylist(), batch["n_train"].to_pylist(), inner, last)
+            pieces.count(batch["word"].to_pylist(), inner, last)
         rows = [(p, n, False) for p, n in inner.items()] + [(p, n, True) for p, n in last.items()]
         yield pa.RecordBatch.from_arrays(
             [pa.array([r[0] for r in rows], pa.binary()), pa.array([r[1] for r in rows], pa.int64()), pa.array([r[2] for r in rows], pa.bool_())],
             names=["piece", "n", "last"])
 
-    known = words.where((F.col("n_train") > 0) & (F.col("word") != F.lit(END))).select("word", "n_train")
+    known = words.where((F.col("n_train") > 0) & (F.col("word") != F.lit(END))).select("word")
     counts = known.mapInArrow(count, "piece binary, n long, last boolean").groupBy("piece", "last").agg(F.sum("n").alias("n")).collect()
     return tuple({bytes(r["piece"]): r["n"] for r in counts if r["last"] == last} for last in (False, True))
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from padron.llm.decontamination import benchmark_matches
 from padron.llm.lm_scoring import score_texts
 from padron.llm.near_duplicates import near_duplicate_groups
 from padron.llm.packing import pack_documents
@@ -83,3 +84,8 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def text_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Scores every document under a model of four fifths of them."""
     return score_texts(table(spark, data_dir, "documents"), _remainder("doc_id") == 1, tokenizer_file("word_bpe_49k.json"))
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every benchmark item found in a document."""
+    return benchmark_matches(table(spark, data_dir, "documents"), table(spark, data_dir, "benchmark"))

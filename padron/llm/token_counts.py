@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import base64
 import functools
 import re
 from collections.abc import Callable, Iterator
@@ -12,6 +13,7 @@ from pyspark.sql import functions as F
 
 # A byte-level tokenizer's words never reach from another character into a
 # blank after it, so texts cut there have the same tokens as their parts.
+_SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""  # the ranks' own split
 _CUT = re.compile(r"(?<=\S)(?= )")
 
 
@@ -85,28 +87,13 @@ class TokenTree:
 
 @functools.cache
 def token_counter(path: str) -> Callable[[str], int]:
-    """Counts a text's tokens by a byte-level tokenizer file; one per worker process.
+    """Counts a text's tokens by a byte-level rank file (``.tiktoken``); one per worker process."""
+    import tiktoken
 
-    Words after a blank are counted once and remembered.
-    """
-    from tokenizers import Tokenizer
-
-    tokenizer = Tokenizer.from_file(path)
-    tokenizer.encode_special_tokens = True
-    known: dict[str, int] = {}
-
-    def count(text: str) -> int:
-        words = _CUT.split(text)
-        new = list({w for w in words if w not in known})
-        if new:
-            if len(known) > 500_000:
-                known.clear()
-                new = list(set(words))
-            for word, coded in zip(new, tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-                known[word] = len(coded.ids)
-        return sum(map(known.__getitem__, words))
-
-    return count
+    with open(path, "rb") as file:
+        ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, file)}
+    encoding = tiktoken.Encoding("ranks", pat_str=_SPLIT, mergeable_ranks=ranks, special_tokens={})
+    return lambda text: len(encoding.encode_ordinary(text))
 
 
 def edited_token_counts(documents: DataFrame, tokenizer: str) -> DataFrame:
