@@ -12,18 +12,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from padron.llm.text import lower_words, stored
+from padron.llm.tokenizing import byte_letters
 
 END = b"\n"  # stands for the end of a text; no word holds it
 _WORD_END = "</w>"
 
 
-def _byte_letters() -> dict[str, int]:
-    """The letters that byte-level vocabularies write for the 256 bytes."""
-    plain = [*range(33, 127), *range(161, 173), *range(174, 256)]
-    others = [b for b in range(256) if b not in plain]
-    return {chr(b): b for b in plain} | {chr(256 + i): b for i, b in enumerate(others)}
-
-
 class PieceVocabulary:
     """The pieces of an existing byte-level tokenizer with word ends, as bytes."""
 
@@ -31,7 +25,7 @@ class PieceVocabulary:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        letters = _byte_letters()
+        letters = byte_letters()
         self.pieces: dict[int, bytes] = {}
         for text, number in self.tokenizer.get_vocab(with_added_tokens=False).items():
             body = text.removesuffix(_WORD_END) or text

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from padron.llm.text import stored
-from padron.llm.tokenizing import word_encoder
+from padron.llm.tokenizing import text_encoder
 
 PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
 PACKED = PIECES + ", sequence_id long, offset long"
@@ -39,7 +39,7 @@ def cut_documents(documents: DataFrame, tokenizer: str, end_id: int, longest: in
     """One row per piece: a document's ids and ``end_id``, cut only if longer than ``longest``."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, end = word_encoder(tokenizer), np.array([end_id], "<u4")
+        encoder, end = text_encoder(tokenizer), np.array([end_id], "<u4")
         for batch in batches:
             rows = []
             for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"]):

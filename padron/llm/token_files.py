@@ -12,7 +12,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from padron.llm.tokenizing import word_encoder
+from padron.llm.tokenizing import text_encoder
 
 BLOCKS = "part int, first_id long, n_ids long, doc_ids array<long>, boundaries binary, ids binary"
 DOCUMENTS = "part int, doc_id long, start long, n_tokens long, ids_crc32 long"
@@ -85,7 +85,7 @@ def write_token_files(documents: DataFrame, path: str, tokenizer: str, end_id: i
     """
 
     def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, end = word_encoder(tokenizer), np.array([end_id], "<u4")
+        encoder, end = text_encoder(tokenizer), np.array([end_id], "<u4")
         width = "<u2" if max(encoder.tokenizer.get_vocab_size(), end_id + 1) <= 65_536 else "<u4"
         part, first, size, doc_ids, texts = TaskContext.get().partitionId(), 0, 0, [], []
 

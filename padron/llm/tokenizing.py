@@ -1,4 +1,4 @@
-"""Token ids of whole texts by a tokenizer file, each distinct word encoded once."""
+"""Token ids of whole texts, as a file of the ``tokenizers`` library gives them."""
 
 from __future__ import annotations
 
@@ -8,59 +8,85 @@ import re
 
 import numpy as np
 
-# The tokenizer's own split into contractions, letters, single digits and
-# other signs, for characters below U+0250 (superscripts and fractions count as digits there).
-_PIECES = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[^\W\d_²³¹¼½¾]+|[\d²³¹¼½¾]|(?:[^\s\w]|_)+")
-_UNUSUAL = re.compile(r"[^\t\n\r -~¡-ɏ]|<\|")
 _SPLIT_RULE = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
+_WORD_END = "</w>"
+_UNUSUAL = re.compile(r"[^\t\n\r -~À-ÖØ-öø-ɏ]|<\|")
+_CONTRACTION = re.compile(rb"(?<![!-/:-@\[-`{-~])'(?:[stmd]|re|ve|ll)")
+_BLANK, _LETTER, _DIGIT, _SIGN = range(4)
+_KINDS = bytes(
+    _BLANK if b <= 32 else _LETTER if b >= 128 or chr(b).isalpha() else _DIGIT if chr(b).isdigit() else _SIGN
+    for b in range(256))
+_NO_BLANKS = bytes(0 if b <= 32 else b for b in range(256))
 
 
-class WordEncoder:
+def byte_letters() -> dict[str, int]:
+    """The letters that byte-level vocabularies write for the 256 bytes."""
+    plain = [*range(33, 127), *range(161, 173), *range(174, 256)]
+    others = [b for b in range(256) if b not in plain]
+    return {chr(b): b for b in plain} | {chr(256 + i): b for i, b in enumerate(others)}
+
+
+class TextEncoder:
     """Encodes texts as the ``tokenizers`` file ``path`` does, without special tokens.
 
-    A tokenizer that lower-cases, drops white space and splits texts into words
-    before merging gives a word the same ids wherever it stands, so ids are kept
-    by word; at most ``keep`` words stay in memory.  Texts with characters
-    outside the Latin blocks, control characters or special-token marks, and
-    all texts of other kinds of tokenizer, are encoded whole.
+    For a lower-casing tokenizer with word ends, texts in Latin letters take a
+    short way with the same ids: they are cut into words here, and the file's
+    vocabulary merges them through ``tiktoken``, with a blank for the word end.
+    Merging by vocabulary order equals merging by the file's pairs if every
+    entry encodes to itself, which is checked on loading.  Other texts (other
+    scripts, control characters, special-token marks) and other kinds of
+    tokenizer go through ``tokenizers``.
     """
 
-    def __init__(self, path: str, keep: int = 300_000) -> None:
+    def __init__(self, path: str) -> None:
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.keep = keep
-        self.known: dict[str, bytes] = {}
         with open(path, encoding="utf-8") as file:
             head = file.read(20_000)
-        self.by_word = '"Lowercase"' in head and _SPLIT_RULE.replace("\\", "\\\\") in head
+        known = all(part in head for part in ('"Lowercase"', _SPLIT_RULE.replace("\\", "\\\\"), _WORD_END))
+        self.merges = self._merges() if known else None
+
+    def _merges(self):
+        import tiktoken
+
+        letters, ranks = byte_letters(), {}
+        vocabulary = self.tokenizer.get_vocab(with_added_tokens=False)
+        for entry, number in vocabulary.items():
+            body = entry.removesuffix(_WORD_END) or entry
+            ranks[bytes(letters[c] for c in body) + b" " * (body != entry)] = number
+        whole = [(e, n) for e, n in vocabulary.items() if n >= 512]
+        if any([t.id for t in self.tokenizer.model.tokenize(entry.removesuffix(_WORD_END))] != [number]
+               for entry, number in whole if entry.endswith(_WORD_END)):
+            return None
+        return tiktoken.Encoding("words", pat_str="[^ ]+ ", mergeable_ranks=ranks, special_tokens={})
 
     def encode(self, text: str | None) -> np.ndarray:
         """The ids of a text (null: none) as little-endian unsigned 32-bit integers."""
         if not text:
             return np.empty(0, "<u4")
-        if not self.by_word or _UNUSUAL.search(text):
+        if self.merges is None or _UNUSUAL.search(text):
             return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4")
-        pieces = _PIECES.findall(text.lower())
-        try:
-            return np.frombuffer(b"".join(map(self.known.__getitem__, pieces)), "<u4")
-        except KeyError:
-            self._learn(set(pieces))
-            return np.frombuffer(b"".join(map(self.known.__getitem__, pieces)), "<u4")
-
-    def _learn(self, pieces: set[str]) -> None:
-        if len(self.known) > self.keep:
-            self.known.clear()
-        new = [p for p in pieces if p not in self.known]
-        for piece, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-            self.known[piece] = np.array(found.ids, "<u4").tobytes()
+        data = text.lower().encode()
+        kinds = np.frombuffer(data.translate(_KINDS), np.uint8)
+        ends = kinds == _DIGIT
+        ends[:-1] |= kinds[1:] != kinds[:-1]
+        ends[-1] = True
+        for match in _CONTRACTION.finditer(data) if b"'" in data else ():
+            ends[match.start() : match.end()] = False
+            ends[match.end() - 1] = True
+        # Each byte is followed by a blank if a word ends there; zeros are dropped.
+        marked = np.empty((len(kinds), 2), np.uint8)
+        marked[:, 0] = np.frombuffer(data.translate(_NO_BLANKS), np.uint8)
+        marked[:, 1] = (ends & (kinds != _BLANK)).view(np.uint8) << 5
+        return np.array(self.merges.encode_ordinary(marked.tobytes().translate(None, b"\0").decode()), "<u4")
 
 
 @functools.cache
-def word_encoder(path: str) -> WordEncoder:
+def text_encoder(path: str) -> TextEncoder:
     """One encoder per worker process and file."""
-    return WordEncoder(path)
+    return TextEncoder(path)
 
 
 def tokenizer_file(name: str) -> str:
