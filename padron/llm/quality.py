@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from padron.llm.text import raw_words, stored
+from padron.llm.text import raw_words, stored, with_small
 
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 #: Spread below which a statistic's differences say nothing, in the order of ``_vector``.
@@ -100,9 +100,9 @@ def robust_estimates(vectors: DataFrame, steps: int = 3) -> DataFrame:
     quartiles = [F.percentile_approx(f"x{i}", [0.25, 0.5, 0.75], 1000).alias(f"q{i}") for i in range(_SIZE)]
     estimates = stored(vectors.groupBy("stratum").agg(*quartiles).mapInPandas(first, schema), "estimates")
     for _ in range(steps):
-        placed = vectors.join(estimates, "stratum").withColumn("distance", _distance())
+        placed = with_small(vectors, estimates, "stratum").withColumn("distance", _distance())
         reach = placed.groupBy("stratum").agg(F.percentile_approx("distance", _KEPT, 1000).alias("reach"))
-        near = placed.join(reach, "stratum").where("distance <= reach")
+        near = with_small(placed, stored(reach, "reach"), "stratum").where("distance <= reach")
         moments = [F.avg(f"x{i}").alias(f"m{i}") for i in range(_SIZE)]
         moments += [F.avg(F.col(f"x{i}") * F.col(f"x{j}")).alias(f"p{i}{j}") for i in range(_SIZE) for j in range(i, _SIZE)]
         estimates = stored(near.groupBy("stratum").agg(*moments).mapInPandas(invert, schema), "estimates")
@@ -126,10 +126,11 @@ def judge_quality(documents: DataFrame, cutoff: float = 50.0, least_rows: int =
     failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
     counts = counts.withColumn("base_failed", failed).withColumn("stratum", F.to_json(F.struct("lang", "source")))
     passed = counts.where("not base_failed")
-    large = passed.groupBy("stratum").count().where(F.col("count") >= least_rows).select("stratum", F.lit(True).alias("large"))
-    own = passed.join(large, "stratum", "left").withColumn("stratum", F.when(F.col("large"), F.col("stratum")).otherwise("rest"))
+    sizes = stored(passed.groupBy("stratum").agg(F.count(F.lit(1)).alias("size")), "strata")
+    own = with_small(passed, sizes, "stratum").withColumn(
+        "stratum", F.when(F.col("size") >= least_rows, F.col("stratum")).otherwise("rest"))
     vectors = stored(own.select("doc_id", *COUNTS, "stratum", *(x.cast("double").alias(f"x{i}") for i, x in enumerate(_vector()))), "text-vectors")
-    judged = vectors.join(robust_estimates(vectors), "stratum").withColumn("distance", _distance())
+    judged = with_small(vectors, robust_estimates(vectors), "stratum").withColumn("distance", _distance())
     columns = ["doc_id", *COUNTS, "base_failed", "kept", "distance"]
     judged = judged.withColumns({"base_failed": F.lit(False), "kept": F.col("distance") <= cutoff}).select(columns)
     rejected = counts.where("base_failed").withColumns({"kept": F.lit(False), "distance": F.lit(None).cast("double")})

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from padron.session import fresh_output_dir
 
@@ -28,6 +29,15 @@ def stored(df: DataFrame, name: str, codec: str = "zstd") -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def with_small(df: DataFrame, small: DataFrame, on: str, most_rows: int = 20_000) -> DataFrame:
+    """``df`` joined with a stored table, which is sent to all workers if it has few rows.
+
+    That leaves the rows of ``df`` where they are, so that one frequent key
+    does not gather them in one task; a larger table is joined by key.
+    """
+    return df.join(F.broadcast(small) if small.count() <= most_rows else small, on)
+
+
 _LETTERS = bytes(
     b + 32 if 65 <= b <= 90 else b if b >= 128 or chr(b).isalnum() else 32 for b in range(256)
 )
