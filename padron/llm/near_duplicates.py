@@ -142,7 +142,7 @@ def _verified(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
 
     one = texts.select(F.col("doc_id").alias("a"), F.col("text").alias("text_a"))
     other = texts.select(F.col("doc_id").alias("b"), F.col("text").alias("text_b"))
-    return pairs.join(one, "a").join(other, "b").select("a", "b", "text_a", "text_b").mapInArrow(compare, "a long, b long")
+    return pairs.hint("merge").join(one, "a").hint("merge").join(other, "b").select("a", "b", "text_a", "text_b").mapInArrow(compare, "a long, b long")
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -203,7 +203,8 @@ def near_duplicate_groups(documents: DataFrame, percent: int = 75) -> DataFrame:
     least = share - 10 * (((1 + share) / 2) * ((1 - share) / 2) / (BANDS * ROWS)) ** 0.5
     pairs = stored(_candidates(classes, least), "candidates")
     ids = pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).distinct()
-    texts = documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).join(ids, "doc_id")
+    # Merge joins throughout: disk use then follows the input alike at every size.
+    texts = documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).join(ids.hint("merge"), "doc_id")
     texts = stored(texts.dropDuplicates(["doc_id"]), "texts")
     # First one pair for each document, to its smallest partner; then whatever still lies apart.
     nearest = pairs.groupBy("b").agg(F.min("a").alias("a")).select("a", "b")
