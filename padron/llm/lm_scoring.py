@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 from collections import Counter
 from collections.abc import Iterator
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
@@ -12,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from padron.llm.text import lower_words, stored
-from padron.llm.tokenizing import byte_letters
+from padron.llm.tokenizing import byte_letters, text_encoder
 
 END = b"\n"  # stands for the end of a text; no word holds it
 _WORD_END = "</w>"
@@ -22,25 +23,17 @@ class PieceVocabulary:
     """The pieces of an existing byte-level tokenizer with word ends, as bytes."""
 
     def __init__(self, path: str) -> None:
-        from tokenizers import Tokenizer
-
-        self.tokenizer = Tokenizer.from_file(path)
-        letters = byte_letters()
-        self.pieces: dict[int, bytes] = {}
-        for text, number in self.tokenizer.get_vocab(with_added_tokens=False).items():
+        self.encoder, letters = text_encoder(path), byte_letters()
+        self.pieces: dict[int, tuple[bytes, bool]] = {}
+        for text, number in self.encoder.tokenizer.get_vocab(with_added_tokens=False).items():
             body = text.removesuffix(_WORD_END) or text
-            self.pieces[number] = bytes(letters[c] for c in body)
-        self.distinct = set(self.pieces.values()) | {bytes([b]) for b in range(256)}
+            self.pieces[number] = bytes(letters[c] for c in body), body != text
+        self.distinct = {piece for piece, _ in self.pieces.values()} | {bytes([b]) for b in range(256)}
 
-    def count(self, words: list[bytes], inner: Counter, last: Counter) -> None:
-        """Adds the pieces that the tokenizer cuts each word into, inner and last ones apart."""
-        texts = [w.decode("utf-8", "replace") for w in words]
-        for coded in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False):
-            ids = [i for i in coded.ids if i in self.pieces]
-            for i in ids[:-1]:
-                inner[self.pieces[i]] += 1
-            for i in ids[-1:]:
-                last[self.pieces[i]] += 1
+    def count(self, words: list[bytes]) -> np.ndarray:
+        """How often the tokenizer cuts each piece, by its number, out of the words."""
+        ids = self.encoder.encode(b" ".join(words).decode("utf-8", "replace"))
+        return np.bincount(ids, minlength=max(self.pieces) + 1)
 
 
 class Lattice:
@@ -51,17 +44,28 @@ class Lattice:
         self.inner = {p: math.log((inner.get(p, 0) + smoothing) / total) for p in pieces}
         self.last = {p: math.log((last.get(p, 0) + smoothing) / total) for p in pieces}
         self.longest = max(map(len, pieces))
+        self.word, self.forward = b"", [0.0]
 
     def log_probability(self, word: bytes) -> float:
-        """The natural log of the summed probability of all ways to cut the word into pieces."""
-        size, longest = len(word), self.longest
-        forward = [0.0] + [-math.inf] * size
-        for end in range(1, size + 1):
-            score = (self.last if end == size else self.inner).get
-            paths = [forward[start] + found for start in range(max(0, end - longest), end)
-                     if (found := score(word[start:end])) is not None]
+        """The natural log of the summed probability of all ways to cut the word into pieces.
+
+        Sums for the beginning that it shares with the word before are kept, so
+        sorted words take less work.
+        """
+        size, longest, forward = len(word), self.longest, self.forward
+        shared = 0
+        for one, other in zip(word[:-1], self.word[:-1]):
+            if one != other:
+                break
+            shared += 1
+        del forward[shared + 1 :]
+        for end in range(shared + 1, size + 1):
+            score = self.last if end == size else self.inner
+            paths = [forward[start] + score[piece] for start in range(max(0, end - longest), end)
+                     if (piece := word[start:end]) in score]
             best = max(paths)
-            forward[end] = best + math.log(sum([math.exp(p - best) for p in paths]))
+            forward.append(best + math.log(sum([math.exp(p - best) for p in paths])) if len(paths) > 1 else best)
+        self.word = word
         return forward[size]
 
 
@@ -99,20 +103,24 @@ def _piece_counts(words: DataFrame, vocabulary: str) -> tuple[dict[bytes, int],
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pieces, inner, last = PieceVocabulary(vocabulary), Counter(), Counter()
+        pieces, total = PieceVocabulary(vocabulary), 0
         for batch in batches:
-            pieces.count(batch["word"].to_pylist(), inner, last)
-        rows = [(p, n, False) for p, n in inner.items()] + [(p, n, True) for p, n in last.items()]
-        yield pa.RecordBatch.from_arrays(
-            [pa.array([r[0] for r in rows], pa.binary()), pa.array([r[1] for r in rows], pa.int64()), pa.array([r[2] for r in rows], pa.bool_())],
-            names=["piece", "n", "last"])
+            total = total + pieces.count(batch["word"].to_pylist())
+        numbers = np.flatnonzero(total)
+        yield pa.RecordBatch.from_arrays([pa.array(numbers), pa.array(np.atleast_1d(total)[numbers])], names=["piece", "n"])
 
     known = words.where((F.col("n_train") > 0) & (F.col("word") != F.lit(END))).select("word")
-    counts = known.mapInArrow(count, "piece binary, n long, last boolean").groupBy("piece", "last").agg(F.sum("n").alias("n")).collect()
-    return tuple({bytes(r["piece"]): r["n"] for r in counts if r["last"] == last} for last in (False, True))
+    counts = known.mapInArrow(count, "piece long, n long").groupBy("piece").agg(F.sum("n").alias("n")).collect()
+    found: tuple[dict[bytes, int], dict[bytes, int]] = ({}, {})
+    pieces = PieceVocabulary(vocabulary).pieces
+    for row in counts:
+        if row["piece"] in pieces:
+            piece, last = pieces[row["piece"]]
+            found[last][piece] = row["n"]
+    return found
 
 
-def score_texts(documents: DataFrame, held_out: Column, vocabulary: str, common_words: int = 200_000) -> DataFrame:
+def score_texts(documents: DataFrame, held_out: Column, vocabulary: str, common_words: int = 100_000) -> DataFrame:
     """Scores every text under a language model learnt from those not ``held_out``.
 
     A text is its lower-case words and one end.  A word's probability is its
@@ -148,7 +156,7 @@ def score_texts(documents: DataFrame, held_out: Column, vocabulary: str, common_
             yield pa.RecordBatch.from_arrays([*(batch[c] for c in ("word", "n_train", "n_all")), pa.array(scores, pa.float64())],
                                              names=["word", "n_train", "n_all", "score"])
 
-    weighed = counts.mapInArrow(weigh, "word binary, n_train long, n_all long, score double")
+    weighed = counts.sortWithinPartitions("word").mapInArrow(weigh, "word binary, n_train long, n_all long, score double")
     base = F.log10((F.col("n_train") + 0.5) / (total + 0.5 * (distinct + 1)))
     words = stored(weighed.select("word", (F.col("n_train") > 0).cast("long").alias("known"), base.alias("base"), "score", "n_all"), "word-scores")
     common = {bytes(r["word"]): (r["known"], r["base"], r["score"])
@@ -164,10 +172,10 @@ def score_texts(documents: DataFrame, held_out: Column, vocabulary: str, common_
             for text in batch["text"]:
                 own = lower_words(text.as_py())
                 own.append(END)
-                at = [place.get(w, -1) for w in own]
+                at = np.fromiter(map(place.get, own, repeat(-1)), np.int64, len(own))
                 sizes.append(len(own))
                 sums.append(values[at].sum(axis=0))
-                rare.append([w for w, i in zip(own, at) if i < 0])
+                rare.append([own[i] for i in np.flatnonzero(at < 0)])
             sums = np.array(sums).reshape(-1, 3)
             yield pa.RecordBatch.from_arrays(
                 [batch["doc_id"], batch["held_out"], pa.array(sizes, pa.int64()), pa.array(sums[:, 0].astype(np.int64)),

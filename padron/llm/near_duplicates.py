@@ -128,6 +128,32 @@ def _candidates(classes: DataFrame, least: float) -> DataFrame:
     return ordered.drop("turned").mapInArrow(meet, "a long, b long").distinct()
 
 
+def _closest_apart(classes: DataFrame, components: DataFrame, least: float, count: int = 8) -> DataFrame:
+    """For entries that share a band with another component, their ``count`` closest entries there."""
+
+    def meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = np.stack([batch[c].to_numpy() for c in ("key", "doc_id", "bits_1", "bits_2", "component_id")])
+            found = [np.empty((2, 0), np.int64)]
+            for run in np.split(rows, np.flatnonzero(np.diff(rows[0])) + 1, axis=1):
+                groups, sizes = np.unique(run[4], return_counts=True)
+                if len(groups) < 2:
+                    continue
+                bits = run[2:4].view(np.uint64)
+                for i in np.flatnonzero(run[4] != groups[np.argmax(sizes)]):
+                    differ = np.bitwise_count(bits ^ bits[:, i : i + 1]).sum(axis=0, dtype=int)
+                    close = np.flatnonzero((run[4] != run[4, i]) & (1 - 2 * differ / (BANDS * ROWS) >= least))
+                    close = run[1, close[np.argsort(differ[close], kind="stable")[:count]]]
+                    found.append(np.stack([np.minimum(close, run[1, i]), np.maximum(close, run[1, i])]))
+            pairs = np.unique(np.concatenate(found, axis=1), axis=1)
+            yield pa.RecordBatch.from_arrays([pa.array(pairs[0]), pa.array(pairs[1])], names=["a", "b"])
+
+    placed = classes.join(components, "doc_id", "left").withColumn("component_id", F.coalesce("component_id", "doc_id"))
+    entries = placed.select(F.explode("bands").alias("key"), "doc_id", "bits_1", "bits_2", "component_id")
+    ordered = entries.repartitionByRange("key", "doc_id").sortWithinPartitions("key", "doc_id")
+    return ordered.mapInArrow(meet, "a long, b long").distinct()
+
+
 def _verified(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
     """The pairs whose full shingle sets are similar enough."""
 
@@ -211,6 +237,10 @@ def near_duplicate_groups(documents: DataFrame, percent: int = 75) -> DataFrame:
     links = stored(_verified(nearest, texts, percent), "links")
     rest = _apart(pairs.join(nearest, ["a", "b"], "left_anti"), connected_components(links))
     links = links.union(stored(_verified(rest, texts, percent), "links"))
+    # Last, documents of large groups that met none of their partners.
+    near = classes.join(ids, "doc_id", "left_semi")
+    missed = _closest_apart(near, connected_components(links), least).join(pairs, ["a", "b"], "left_anti")
+    links = links.union(stored(_verified(missed, texts, percent), "links"))
     # A repeated id with several texts joins their classes.
     same = with_words.join(classes.select("set_1", "set_2", F.col("doc_id").alias("first_id")), ["set_1", "set_2"])
     members = same.select("doc_id", "first_id").distinct()

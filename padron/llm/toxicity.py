@@ -39,13 +39,14 @@ def _class_counts(documents: DataFrame, labels: DataFrame) -> DataFrame:
 
 
 def toxic_lexicon(
-    documents: DataFrame, labels: DataFrame, most_labels: int = 200_000, least_odds: float = 2.5, least_z: float = 3.0
+    documents: DataFrame, labels: DataFrame, most_labels: int = 200_000, least_share: float = 0.7, least_z: float = 3.0
 ) -> tuple[dict[bytes, float], float]:
     """Words far likelier in toxic documents with their log-odds, and the score of any other word.
 
     Log-odds are taken with a Dirichlet prior in proportion to the words'
     overall use and as heavy as the toxic documents themselves, so a rare word
-    needs evidence.  ``labels`` (``doc_id``, ``toxic`` 0 or 1) is thinned to
+    needs evidence.  A word counts from ``least_share`` of the log-odds of one
+    that no clean document holds.  ``labels`` (``doc_id``, ``toxic`` 0 or 1) is thinned to
     about ``most_labels`` rows by a hash of the id, which bounds the lexicon;
     null labels are left out.
     """
@@ -61,6 +62,8 @@ def toxic_lexicon(
     here, there = F.col("toxic") + prior, F.col("clean") + prior
     odds = F.log(here / (2.0 * toxic - here)) - F.log(there / (float(clean) + toxic - there))
     scored = counts.select("word", "toxic", "clean", odds.alias("odds"), (odds / F.sqrt(1 / here + 1 / there)).alias("z"))
+    share = toxic / (toxic + clean)
+    least_odds = least_share * math.log((1 + share) / (2 * share**2))
     found = scored.where((F.col("odds") >= least_odds) & (F.col("z") >= least_z)).collect()
     in_toxic, in_clean = (sum(r[kind] for r in found) for kind in ("toxic", "clean"))
     other = math.log((1 - in_toxic / toxic) / (1 - in_clean / clean)) if in_toxic < toxic and in_clean < clean else -1.0
