@@ -65,4 +65,5 @@ def period_year(text: Column | str) -> Column:
     c = F.col(text) if isinstance(text, str) else text
     trimmed = F.trim(c.cast("string"))
     numeric = trimmed.rlike(r"^[+-]?(\d+(\.\d*)?|\.\d+)$")
-    return F.when(numeric, trimmed.try_cast("decimal(38,9)").try_cast("int"))
+    # Only the digits before the point, so that no long fraction rounds up.
+    return F.when(numeric, F.concat(F.regexp_extract(trimmed, r"^([+-]?\d*)", 1), F.lit(".0")).try_cast("decimal(38,1)").try_cast("int"))

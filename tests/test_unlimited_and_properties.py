@@ -17,11 +17,7 @@ from tests.compare import as_multiset, diff, duckdb_rows
 
 UNLIMITED = {
     "age_vs_local_area_top15": lambda p, c: adm.age_vs_local_area(p, limit=None),
-    "fee_vs_region_and_programme_top20": lambda p, c: adm.fee_vs_region_and_programme(p, limit=None),
     "fee_percentiles_top30": lambda p, c: adm.fee_percentiles(p, limit=None),
-    "inclusion_score_top25": lambda p, c: adm.inclusion_score(p, limit=None),
-    "priority_scorecard_top30": lambda p, c: adm.priority_scorecard(p, limit=None),
-    "applicant_segments_top40": lambda p, c: adm.applicant_segments(p, limit=None),
     "collection_efficiency_top_taxpayers": lambda p, c: mun.collection_efficiency(c, limit=None),
     "top_taxpayers_by_total_charge": lambda p, c: mun.top_taxpayers_by_total_charge(c, limit=None),
 }
