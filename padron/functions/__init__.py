@@ -6,7 +6,6 @@ from padron.functions.columns import (
     mean_where,
     period_year,
     rnd,
-    safe_ratio,
 )
 
-__all__ = ["classify", "count_where", "mean_where", "period_year", "rnd", "safe_ratio"]
+__all__ = ["classify", "count_where", "mean_where", "period_year", "rnd"]

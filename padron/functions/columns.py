@@ -7,6 +7,7 @@ code generation and never leave the JVM.
 from __future__ import annotations
 
 from collections.abc import Iterable
+from decimal import Decimal
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -22,6 +23,43 @@ def rnd(col: Column | str, places: int) -> Column:
     return F.round(c, places)
 
 
+def exact(col: Column | str) -> Column:
+    """An amount as a decimal of up to six places, so that sums do not depend on the order of rows."""
+    return (F.col(col) if isinstance(col, str) else col).cast("decimal(24,6)")
+
+
+def exact_sum(col: Column | str) -> Column:
+    """The sum of the non-NULL amounts as a decimal; NULL if there are none."""
+    return F.sum(exact(col))
+
+
+def rounded_quotient(num: Column, den: Column, places: int) -> Column:
+    """``num / den`` rounded half away from zero to ``places`` decimals, as a decimal.
+
+    Both are exact numbers (decimals or integers).  The rounding looks at the
+    whole quotient and not at a double or a shortened decimal near it, so an
+    exact half always rounds away.  NULL if either is NULL or the divisor is 0.
+    """
+    size = F.nullif(F.abs(den), F.lit(0))
+    units = F.call_function("div", F.abs(num) * F.lit(Decimal(2 * 10**places)) + size, size * F.lit(Decimal(2)))
+    value = units.cast("decimal(20,0)") * F.lit(Decimal(1).scaleb(-places))
+    return F.when((num < 0) != (den < 0), -value).otherwise(value)
+
+
+def rounded_mean(col: Column | str, places: int) -> Column:
+    """The mean of the non-NULL amounts, rounded half away from zero, as a double."""
+    return rounded_quotient(exact_sum(col), F.count(col), places).cast("double")
+
+
+def rounded_deviation(col: Column | str, places: int) -> Column:
+    """The sample deviation, rounded half away from zero.
+
+    The last digits of a deviation depend on the order of rows; they are
+    rounded off first, so that they cannot tip an exact half.
+    """
+    return F.round(F.round(F.stddev_samp(col), places + 7), places)
+
+
 def classify(rules: Iterable[tuple[Column, object]], default: object = None) -> Column:
     """A CASE expression: the first ``(condition, value)`` whose condition holds wins.
 
@@ -50,11 +88,6 @@ def mean_where(cond: Column, value: Column | str) -> Column:
     return F.avg(F.when(cond, v))
 
 
-def safe_ratio(num: Column, den: Column) -> Column:
-    """``num / den`` as a double, NULL when the divisor is zero or NULL."""
-    return F.try_divide(num.cast("double"), den.cast("double"))
-
-
 def period_year(text: Column | str) -> Column:
     """A tax year stored as text, read as an integer.
 

@@ -80,9 +80,13 @@ def conform_charges_table(spark: SparkSession, data_dir: str, out_dir: str | Non
 
 
 def ingest_applicant_files(
-    spark: SparkSession, data_dir: str, on_fraction: str = "null", out_dir: str | None = None
+    spark: SparkSession, data_dir: str, on_fraction: str = "error", out_dir: str | None = None
 ) -> DataFrame:
-    """Parse the raw applicant file lines into the typed table, write it and return it."""
+    """Parse the raw applicant file lines into the typed table, write it and return it.
+
+    A fraction in an integer column fails the job, or becomes NULL with
+    ``on_fraction="null"``.
+    """
     lines = load_table(spark, data_dir, APPLICANT_LINES)
     typed = delimited.parse_applicant_lines(lines, on_fraction=on_fraction)
     out = out_dir or fresh_output_dir(spark, "postulantes_tipado")
@@ -90,6 +94,11 @@ def ingest_applicant_files(
     return spark.read.parquet(out)
 
 
+def ingest_applicant_files_with_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ingest for deliveries whose fractions in integer columns are to become NULL."""
+    return ingest_applicant_files(spark, data_dir, on_fraction="null")
+
+
 def applicant_files_to_sql_dump(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """SQL dump of the ingested applicant files for table ``postulantes``, written in parts."""
     lines = load_table(spark, data_dir, APPLICANT_LINES)

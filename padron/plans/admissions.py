@@ -584,7 +584,6 @@ def applicants_with_programme_stats(p: DataFrame) -> DataFrame:
         p.select("uuid", "escuela", "edad", "pago")
         .join(stats, "escuela", "inner")
         .select("uuid", "escuela", "edad", "pago", "total_postulantes", "edad_promedio", "pago_promedio")
-        .orderBy(F.desc("total_postulantes"))
     )
 
 
@@ -594,7 +593,6 @@ def applicants_with_region_stats(p: DataFrame) -> DataFrame:
         p.select("uuid", "departamento", "escuela")
         .join(region_summary(p), "departamento", "inner")
         .select("uuid", "departamento", "escuela", "total_estudiantes", "carreras_ofertadas")
-        .orderBy(F.desc("total_estudiantes"))
     )
 
 
@@ -608,7 +606,6 @@ def high_fee_with_programme_context(p: DataFrame, min_fee: int = 200) -> DataFra
         high_fee_applicants(p, min_fee)
         .join(stats, "escuela", "left")
         .select("uuid", "escuela", "pago", "edad", "total_postulantes", "pago_promedio")
-        .orderBy(F.desc("pago"))
     )
 
 
@@ -834,7 +831,7 @@ def fee_window_metrics(p: DataFrame) -> DataFrame:
         "uuid", "departamento", "escuela", "pago", "edad", "ranking_pago_dept", "rank_pago_carrera",
         "dense_rank_general", "total_pago_carrera", "edad_prom_dept", "pago_max_carrera", "pago_min_carrera",
         "pago_anterior", "pago_siguiente", "percentil_pago",
-    ).orderBy(F.desc("pago"))
+    )
 
 
 def fee_percentiles(p: DataFrame, limit: int | None = 30) -> DataFrame:

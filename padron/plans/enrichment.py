@@ -28,7 +28,7 @@ def programme_text_features(p: DataFrame, min_length: int = 10) -> DataFrame:
         F.concat(F.col("departamento"), F.lit(" - "), F.col("escuela")).alias("ubicacion_carrera"),
         classify([(F.col("sexo") == "MASCULINO", "M"), (F.col("sexo") == "FEMENINO", "F")], "N/A").alias("sexo_abrev"),
         F.replace(F.col("escuela"), F.lit("INGENIERÍA"), F.lit("ING.")).alias("carrera_abrev"),
-    ).orderBy(F.desc("longitud_carrera"))
+    )
 
 
 def fee_age_numeric_features(p: DataFrame) -> DataFrame:
@@ -53,7 +53,7 @@ def fee_age_numeric_features(p: DataFrame) -> DataFrame:
         F.exp(F.col("edad") / 100.0).alias("exp_edad"),
         "cuartil_pago",
         "percentil_edad",
-    ).orderBy(F.desc("pago"))
+    )
 
 
 def application_date_features(p: DataFrame, as_of: dt.datetime | Column | None = None) -> DataFrame:
@@ -84,7 +84,7 @@ def application_date_features(p: DataFrame, as_of: dt.datetime | Column | None =
         (F.year(today) - year).cast("int").alias("anios_desde_postulacion"),
         F.date_format(today, "dd/MM/yyyy").alias("fecha_formateada"),
         decade.alias("decada_nacimiento"),
-    ).orderBy(F.desc("anio_nacimiento_estimado"))
+    )
 
 
 def nested_applicant_records(p: DataFrame) -> DataFrame:
@@ -112,4 +112,4 @@ def nested_applicant_records(p: DataFrame) -> DataFrame:
         F.md5(F.concat("uuid", "departamento")).alias("md5_identificador"),
         F.col("pago").cast("double").alias("pago_double"),
         F.coalesce(F.col("pago"), F.lit(0)).alias("pago_sin_null"),
-    ).orderBy(F.desc("hash_unico"))
+    )

@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from padron.functions.columns import count_where, rnd
+from padron.functions.columns import exact, exact_sum, rnd, rounded_deviation, rounded_mean, rounded_quotient
 from padron.operators.groups import compare_periods, split_hot_key_join
 from padron.operators.ranking import ntile_of
 
@@ -44,7 +44,17 @@ def _not_null(*cols: str) -> Column:
 
 def _row_total() -> Column:
     """Parks + patrol + waste + sweeping; NULL when any of them is NULL."""
-    return F.col(PARQUE) + F.col(SERENAZGO) + F.col(RESIDUOS) + F.col(BARRIDO)
+    return exact(PARQUE) + exact(SERENAZGO) + exact(RESIDUOS) + exact(BARRIDO)
+
+
+def _total(col: Column | str) -> Column:
+    """The exact sum, rounded to two decimals, as a double."""
+    return rnd(exact_sum(col), 2).cast("double")
+
+
+def _mean(col: str) -> Column:
+    """The unrounded mean from the exact sum, so that it is the same however rows are dealt."""
+    return F.try_divide(exact_sum(col).cast("double"), F.count(col).cast("double"))
 
 
 # ---------------------------------------------------------------- projections and filters
@@ -72,16 +82,16 @@ def recent_park_charges(c: DataFrame, from_year: int = 2020, min_charge: float =
 
 def patrol_net_by_district_period(c: DataFrame) -> DataFrame:
     """Gross patrol charges, discounts and net per district and integer year."""
-    net = F.when(F.col(DESC_SER).isNotNull(), F.col(SERENAZGO) - F.col(DESC_SER))
+    net = exact(SERENAZGO) - exact(DESC_SER)
     return (
         c.where(_not_null(SERENAZGO, "distrito"))
         .groupBy("distrito", "periodo")
         .agg(
             _rows().alias("total_predios"),
-            rnd(F.sum(SERENAZGO), 2).alias("total_serenazgo_bruto"),
-            rnd(F.sum(DESC_SER), 2).alias("total_descuentos"),
-            rnd(F.sum(net), 2).alias("total_serenazgo_neto"),
-            rnd(F.avg(PCT), 2).alias("promedio_participacion"),
+            _total(SERENAZGO).alias("total_serenazgo_bruto"),
+            _total(DESC_SER).alias("total_descuentos"),
+            _total(net).alias("total_serenazgo_neto"),
+            rounded_mean(PCT, 2).alias("promedio_participacion"),
         )
         .orderBy("distrito", "periodo")
     )
@@ -112,9 +122,9 @@ def mean_charges_by_district(c: DataFrame, min_rows: int = 50) -> DataFrame:
     return (
         c.groupBy("distrito")
         .agg(
-            F.avg(SERENAZGO).alias("promedio_serenazgo"),
-            F.avg(PARQUE).alias("promedio_parque"),
-            F.avg(PCT).alias("promedio_participacion"),
+            _mean(SERENAZGO).alias("promedio_serenazgo"),
+            _mean(PARQUE).alias("promedio_parque"),
+            _mean(PCT).alias("promedio_participacion"),
             _rows().alias("total_registros"),
         )
         .where(F.col("total_registros") > min_rows)
@@ -126,7 +136,7 @@ def mean_charges_by_period(c: DataFrame) -> DataFrame:
     """r2 mean waste and sweeping charges per stored period text."""
     return (
         c.groupBy(_stored_period())
-        .agg(rnd(F.avg(RESIDUOS), 2).alias("promedio_residuos"), rnd(F.avg(BARRIDO), 2).alias("promedio_barrido"), _rows().alias("registros"))
+        .agg(rounded_mean(RESIDUOS, 2).alias("promedio_residuos"), rounded_mean(BARRIDO, 2).alias("promedio_barrido"), _rows().alias("registros"))
         .orderBy("periodo")
     )
 
@@ -139,7 +149,7 @@ def charge_extremes_by_district(c: DataFrame) -> DataFrame:
     aggs = [_rows().alias("total_registros")]
     for short, col in measures.items():
         aggs += [rnd(F.max(col), 2).alias(f"max_{short}"), rnd(F.min(col), 2).alias(f"min_{short}")]
-    aggs.append(rnd(F.avg(SERENAZGO), 2).alias("promedio_serenazgo"))
+    aggs.append(rounded_mean(SERENAZGO, 2).alias("promedio_serenazgo"))
     return (
         c.where(_not_null("distrito", SERENAZGO, PARQUE))
         .groupBy("distrito")
@@ -151,8 +161,8 @@ def charge_extremes_by_district(c: DataFrame) -> DataFrame:
 def _waste_aggs(accuracy: int) -> list[Column]:
     return [
         _rows().alias("n"),
-        rnd(F.avg(RESIDUOS), 2).alias("promedio"),
-        rnd(F.stddev_samp(RESIDUOS), 2).alias("desviacion"),
+        rounded_mean(RESIDUOS, 2).alias("promedio"),
+        rounded_deviation(RESIDUOS, 2).alias("desviacion"),
         rnd(F.max(RESIDUOS), 2).alias("maximo"),
         rnd(F.min(RESIDUOS), 2).alias("minimo"),
         F.percentile_approx(RESIDUOS, 0.5, accuracy).alias("mediana"),
@@ -187,21 +197,22 @@ def waste_charge_stats_by_district(c: DataFrame, min_rows: int = 100, accuracy:
 
 def collection_efficiency(c: DataFrame, limit: int | None = 15) -> DataFrame:
     """Taxpayer-district groups with the largest net parks and patrol charges."""
-    net = (F.col(PARQUE) + F.col(SERENAZGO)) - (F.col(DESC_PAR) + F.col(DESC_SER))
+    net = (exact(PARQUE) + exact(SERENAZGO)) - (exact(DESC_PAR) + exact(DESC_SER))
     agg = (
         c.where(_not_null(PARQUE, SERENAZGO))
         .groupBy("cod_contribuyente", "distrito")
         .agg(
             _rows().alias("num_predios"),
-            rnd(F.sum(PARQUE), 2).alias("total_parque"),
-            rnd(F.sum(SERENAZGO), 2).alias("total_serenazgo"),
-            rnd(F.sum(DESC_PAR), 2).alias("total_desc_parque"),
-            rnd(F.sum(DESC_SER), 2).alias("total_desc_serenazgo"),
-            rnd(F.sum(net), 2).alias("total_neto"),
+            _total(PARQUE).alias("total_parque"),
+            _total(SERENAZGO).alias("total_serenazgo"),
+            _total(DESC_PAR).alias("total_desc_parque"),
+            _total(DESC_SER).alias("total_desc_serenazgo"),
+            _total(net).alias("total_neto"),
         )
         .where(F.col("num_predios") > 1)
     )
-    eff = rnd(F.try_divide(F.col("total_neto"), F.col("total_parque") + F.col("total_serenazgo")) * 100, 2)
+    billed = exact("total_parque") + exact("total_serenazgo")
+    eff = rounded_quotient(exact("total_neto") * 100, billed, 2).cast("double")
     out = agg.withColumn("eficiencia_cobro", eff).orderBy(
         F.desc_nulls_last("total_neto"), "cod_contribuyente", "distrito"
     )
@@ -210,9 +221,9 @@ def collection_efficiency(c: DataFrame, limit: int | None = 15) -> DataFrame:
 
 def efficiency_by_period(c: DataFrame, min_rows: int = 10) -> DataFrame:
     """Patrol collection efficiency, spread and score per integer year and district."""
-    gross = F.col(SERENAZGO)
-    net = gross - F.col(DESC_SER)
-    eff = F.when(gross != 0, rnd(net / gross * 100, 2)).otherwise(F.lit(0.0))
+    gross = exact(SERENAZGO)
+    net = gross - exact(DESC_SER)
+    eff = F.when(gross != 0, rounded_quotient(net * 100, gross, 2)).otherwise(F.lit(0))
     rows = c.where(F.col("periodo").isNotNull() & gross.isNotNull()).select(
         "periodo", "distrito", gross.alias("_g"), net.alias("_n"), eff.alias("_e")
     )
@@ -220,14 +231,16 @@ def efficiency_by_period(c: DataFrame, min_rows: int = 10) -> DataFrame:
         rows.groupBy("periodo", "distrito")
         .agg(
             _rows().alias("registros"),
-            rnd(F.avg("_e"), 2).alias("eficiencia_promedio"),
-            rnd(F.stddev_samp("_e"), 2).alias("variabilidad_eficiencia"),
-            F.sum("_g").alias("total_bruto"),
-            F.sum("_n").alias("total_neto"),
+            rounded_mean("_e", 2).alias("eficiencia_promedio"),
+            rounded_deviation("_e", 2).alias("variabilidad_eficiencia"),
+            exact_sum("_g").alias("total_bruto"),
+            exact_sum("_n").alias("total_neto"),
         )
         .where(F.col("registros") > min_rows)
     )
-    ratio = F.when(F.col("total_bruto") == 0, F.lit(0.0)).otherwise(rnd(F.col("total_neto") / F.col("total_bruto"), 4))
+    ratio = F.when(F.col("total_bruto") == 0, F.lit(0.0)).otherwise(
+        rounded_quotient(F.col("total_neto"), F.col("total_bruto"), 4).cast("double")
+    )
     sd = F.col("variabilidad_eficiencia")
     score = F.when(sd.isNull() | (sd == 0), F.lit(0.0)).otherwise(
         rnd(F.col("eficiencia_promedio") * F.col("ratio_neto_bruto") / sd, 4)
@@ -235,6 +248,7 @@ def efficiency_by_period(c: DataFrame, min_rows: int = 10) -> DataFrame:
     return (
         agg.withColumn("ratio_neto_bruto", ratio)
         .withColumn("score_eficiencia", score)
+        .withColumns({c: F.col(c).cast("double") for c in ("total_bruto", "total_neto")})
         .orderBy(F.desc_nulls_last("score_eficiencia"))
     )
 
@@ -245,21 +259,21 @@ def taxpayer_patrol_vs_district_mean(c: DataFrame, min_rows: int = 1) -> DataFra
     """Each multi-row taxpayer's patrol total against its district's per-row mean."""
     groups = (
         c.groupBy("cod_contribuyente", "distrito")
-        .agg(F.sum(SERENAZGO).alias("total_serenazgo"), _rows().alias("num_predios"))
+        .agg(exact_sum(SERENAZGO).alias("_total"), _rows().alias("num_predios"))
         .where(F.col("num_predios") > min_rows)
     )
     district = (
         c.where(F.col("distrito").isNotNull())
         .groupBy("distrito")
-        .agg(F.avg(SERENAZGO).alias("promedio_distrito_serenazgo"))
-    )
-    return (
-        groups.join(district, "distrito", "inner")
-        .select(
-            "distrito", "cod_contribuyente", "total_serenazgo", "num_predios", "promedio_distrito_serenazgo",
-            rnd(F.col("total_serenazgo") - F.col("promedio_distrito_serenazgo"), 2).alias("diferencia_promedio"),
+        .agg(
+            exact_sum(SERENAZGO).alias("_sum"), F.count(SERENAZGO).alias("_n"),
+            _mean(SERENAZGO).alias("promedio_distrito_serenazgo"),
         )
-        .orderBy(F.desc_nulls_last("diferencia_promedio"))
+    )
+    gap = rounded_quotient(F.col("_total") * F.col("_n") - F.col("_sum"), F.col("_n"), 2)
+    return groups.join(district, "distrito", "inner").select(
+        "distrito", "cod_contribuyente", F.col("_total").cast("double").alias("total_serenazgo"), "num_predios",
+        "promedio_distrito_serenazgo", gap.cast("double").alias("diferencia_promedio"),
     )
 
 
@@ -344,18 +358,18 @@ def district_complexity_ranking(c: DataFrame, min_rows: int = 50) -> DataFrame:
     """
     rows = c.where(_not_null("distrito", SERENAZGO, PARQUE)).select(
         "distrito",
-        rnd(F.try_divide(F.col(SERENAZGO), F.col(PARQUE)), 4).alias("_r1"),
-        rnd(F.try_divide(F.col(RESIDUOS), F.col(SERENAZGO)), 4).alias("_r2"),
+        rounded_quotient(exact(SERENAZGO), exact(PARQUE), 4).alias("_r1"),
+        rounded_quotient(exact(RESIDUOS), exact(SERENAZGO), 4).alias("_r2"),
         PCT,
     )
     agg = (
         rows.groupBy("distrito")
         .agg(
             _rows().alias("total_predios"),
-            rnd(F.avg("_r1"), 4).alias("ratio_promedio_ser_par"),
-            rnd(F.avg("_r2"), 4).alias("ratio_promedio_res_ser"),
-            rnd(F.stddev_samp("_r1"), 4).alias("desviacion_ratio"),
-            rnd(F.avg(PCT), 2).alias("promedio_participacion"),
+            rounded_mean("_r1", 4).alias("ratio_promedio_ser_par"),
+            rounded_mean("_r2", 4).alias("ratio_promedio_res_ser"),
+            rounded_deviation("_r1", 4).alias("desviacion_ratio"),
+            rounded_mean(PCT, 2).alias("promedio_participacion"),
         )
         .where(F.col("total_predios") > min_rows)
     )
@@ -375,8 +389,8 @@ def revenue_concentration(c: DataFrame, limit: int = 20) -> DataFrame:
         c.where(F.col(PARQUE).isNotNull())
         .groupBy("cod_contribuyente", "distrito")
         .agg(
-            F.sum(_row_total()).alias("total_contribuyente"),
-            F.avg(PCT).alias("participacion_promedio"),
+            exact_sum(_row_total()).cast("double").alias("total_contribuyente"),
+            _mean(PCT).alias("participacion_promedio"),
             _rows().alias("num_predios"),
         )
     )
@@ -416,8 +430,8 @@ def top_taxpayers_by_total_charge(c: DataFrame, limit: int | None = 10) -> DataF
         .groupBy("cod_contribuyente", "distrito")
         .agg(
             _rows().alias("num_predios"),
-            F.sum(_row_total()).alias("monto_total"),
-            F.avg(PCT).alias("promedio_condominio"),
+            exact_sum(_row_total()).cast("double").alias("monto_total"),
+            _mean(PCT).alias("promedio_condominio"),
             F.max("periodo_texto").alias("ultimo_periodo"),
         )
     )

@@ -54,12 +54,6 @@ def table_row_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
     return out
 
 
-def sql_over_views(spark: SparkSession, tables: Mapping[str, DataFrame], sql: str) -> DataFrame:
-    """Register ``tables`` under their names and answer ``sql`` over them."""
-    register_tables(tables)
-    return spark.sql(sql)
-
-
 def conform_charges(raw: DataFrame) -> DataFrame:
     """The municipal charges cast once at the boundary.
 
