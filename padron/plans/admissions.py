@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from decimal import Decimal
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from padron.functions.columns import classify, count_where, mean_where, rnd
@@ -633,11 +633,21 @@ def route_sex_grid(p: DataFrame) -> DataFrame:
     )
 
 
+def _first_of_each(rows: DataFrame, by: list[str], order: list[Column], limit: int | None) -> DataFrame:
+    """The first ``limit`` rows of each group; Spark drops the others before it moves any row."""
+    if limit is None:
+        return rows
+    place = F.row_number().over(Window.partitionBy(*by).orderBy(*order))
+    return rows.withColumn("_place", place).where(F.col("_place") <= limit).drop("_place")
+
+
 def age_vs_local_area(p: DataFrame, limit: int | None = 15) -> DataFrame:
     """Applications from the most populous areas against their area's age and sex mix."""
     keys = ["departamento", "provincia", "distrito_origen"]
     areas = geographic_view(p.where(F.col("departamento").isNotNull() & F.col("provincia").isNotNull() & F.col("distrito_origen").isNotNull()))
     rows = p.where(F.col("edad").isNotNull()).select("uuid", "escuela", "edad", *keys)
+    # Inside an area the order of the report is that of the ages.
+    rows = _first_of_each(rows, keys, [F.desc("edad"), F.asc("uuid"), F.asc("escuela")], limit)
     out = rows.join(areas, keys, "inner").select(
         "uuid", "escuela", "departamento", "edad",
         F.col("total_postulantes").alias("postulantes_region"),
@@ -710,9 +720,14 @@ def fee_vs_region_and_programme(p: DataFrame, limit: int | None = 20) -> DataFra
         .groupBy("escuela")
         .agg(_rows().alias("total_carrera"), F.avg("pago").alias("pago_prom_carrera"))
     )
+    # Inside a region and programme the order of the report is that of the fees, or of the ids if neither is known.
+    fee = F.when(F.col("departamento").isNotNull() | F.col("escuela").isNotNull(), F.col("pago"))
+    first = _first_of_each(
+        rows.select("uuid", "departamento", "escuela", "pago", "edad"),
+        ["departamento", "escuela"], [fee.desc(), F.asc("uuid")], limit,
+    )
     joined = (
-        rows.select("uuid", "departamento", "escuela", "pago", "edad")
-        .join(region, "departamento", "left")
+        first.join(region, "departamento", "left")
         .join(programme, "escuela", "left")
     )
     above_dept = F.col("pago") > F.col("pago_prom_dept")
