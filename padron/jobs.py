@@ -487,3 +487,11 @@ def applicant_repeat_deliveries(spark, data_dir):
 
 def district_name_variants(spark, data_dir):
     return quality.district_name_variants(charges(spark, data_dir))
+
+
+def patrol_change_by_taxpayer(spark, data_dir):
+    return mun.patrol_change_by_taxpayer(charges(spark, data_dir))
+
+
+def taxpayer_period_counts(spark, data_dir):
+    return mun.taxpayer_period_counts(charges(spark, data_dir))

@@ -348,6 +348,42 @@ def patrol_change(
     return out.orderBy(F.desc_nulls_last("variacion_monto")) if ordered else out
 
 
+def patrol_change_by_taxpayer(c: DataFrame, before: str = "2024", after: str = "2025") -> DataFrame:
+    """Patrol charges of each taxpayer and district in two stored periods, and the change of the total.
+
+    One row per pair with a row in either period, so the result never grows
+    beyond the charges.  A period without charges has 0 rows and NULL totals and
+    means, and the change is then NULL.  NULL keys form their own group.
+    """
+    of = {p: F.when(F.col("periodo_texto") == p, F.col(SERENAZGO)) for p in (before, after)}
+    out = c.where(F.col("periodo_texto").isin(before, after)).groupBy("cod_contribuyente", "distrito").agg(
+        *[F.count_if(F.col("periodo_texto") == p).alias(f"filas_{p}") for p in of],
+        *[exact_sum(v).alias(f"total_{p}") for p, v in of.items()],
+        *[rounded_mean(v, 2).alias(f"promedio_{p}") for p, v in of.items()],
+    )
+    totals = {f"total_{p}": F.col(f"total_{p}").cast("double") for p in of}
+    change = rnd(F.col(f"total_{after}") - F.col(f"total_{before}"), 2).cast("double")
+    return out.withColumn("variacion_total", change).withColumns(totals)
+
+
+def taxpayer_period_counts(c: DataFrame) -> DataFrame:
+    """Rows per taxpayer and stored period, for taxpayers billed in more than one period.
+
+    ``num_periodos`` is the taxpayer's number of periods.  Rows without a
+    taxpayer or a period are left out.
+    """
+    counts = (
+        c.where(_not_null("cod_contribuyente", "periodo_texto"))
+        .groupBy("cod_contribuyente", "periodo_texto")
+        .agg(_rows().alias("filas"))
+    )
+    return (
+        counts.withColumn("num_periodos", F.count(F.lit(1)).over(Window.partitionBy("cod_contribuyente")))
+        .where(F.col("num_periodos") > 1)
+        .select("cod_contribuyente", _stored_period(), "filas", "num_periodos")
+    )
+
+
 # ---------------------------------------------------------------- windows and rankings
 
 def district_complexity_ranking(c: DataFrame, min_rows: int = 50) -> DataFrame:
