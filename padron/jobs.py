@@ -106,8 +106,7 @@ def applicant_files_to_sql_dump(spark: SparkSession, data_dir: str, out_dir: str
     columns = [c for c in typed.columns if c not in ("archivo", "linea")]
     types = {c: sqldump.APPLICANT_TYPES.get(c, "VARCHAR(100)") for c in columns}
     dump = sqldump.dump_lines(spark, typed, "postulantes", ["archivo", "linea"], types, columns)
-    sqldump.write_dump(dump, out_dir or fresh_output_dir(spark, "postulantes_sql"))
-    return dump
+    return sqldump.write_dump(dump, out_dir or fresh_output_dir(spark, "postulantes_sql"))
 
 
 def charges_to_sql_dump(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -119,8 +118,7 @@ def charges_to_sql_dump(spark: SparkSession, data_dir: str, out_dir: str | None
     )
     types = sqldump.declared_types(raw.schema)
     dump = sqldump.dump_lines(spark, ordered, "arbitrios_clean", ["_file", "_row"], types, columns)
-    sqldump.write_dump(dump, out_dir or fresh_output_dir(spark, "arbitrios_sql"))
-    return dump
+    return sqldump.write_dump(dump, out_dir or fresh_output_dir(spark, "arbitrios_sql"))
 
 
 def admissions_report_run(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
