@@ -15,8 +15,11 @@ from pyspark.sql import functions as F
 
 from padron.functions.columns import classify, count_where, mean_where, rnd
 from padron.operators.groups import lookup, share_of_total, shannon_diversity, stack_segments
-from padron.operators.ranking import value_histogram, with_row_numbers, with_value_ranks
+from padron.operators.ranking import (
+    join_null_safe, ntile_of, sorted_with_ties_in_input_order, with_row_numbers, with_tied_rows_before, with_value_ranks,
+)
 from padron.operators.stats import profile
+from padron.session import written
 
 ALL_COLUMNS = (
     "fecha_corte", "uuid", "annio_postulacion", "escuela", "modalidad", "ubigeo", "departamento",
@@ -748,45 +751,52 @@ def fee_vs_region_and_programme(p: DataFrame, limit: int | None = 20) -> DataFra
     return out.limit(limit) if limit is not None else out
 
 
+def _fee_counts(rows: DataFrame, *groups: str) -> DataFrame:
+    """``_rows`` per group, fee and age, written once: the ranks and means of a report all come from it."""
+    return written(rows.groupBy(*groups, "pago", "edad").agg(_rows().alias("_rows")), "fee-counts")
+
+
 def top_payers_by_region_and_programme(p: DataFrame, top: int = 5) -> DataFrame:
     """Top payers per region or programme with quartile, age percentile and region mean.
 
-    Row numbers, the global quartile and the global age percentile come from
-    count histograms (``padron.operators.ranking``), never from a window over
-    a whole region or the whole table.
-
-    Only fees among the ``top`` highest of some region or programme can be
-    reported, so the rows are first narrowed to those fees (a semi-join with
-    a small set of values).  All rows with such a fee stay, so every tie
-    block a reported row is numbered in (region and fee, programme and fee,
-    fee) is whole, and the histograms still count all rows: the numbers are
-    those over the whole table.
+    The first ``top`` rows of each region and programme together hold every
+    row that can be reported.  Only the reported rows are then ranked, by
+    counting the rows ahead of them: those with other fees from one table of
+    counts, those with the same fee by comparing the tiebreak.
     """
-    base = p.where(F.col("pago").isNotNull() & F.col("edad").isNotNull()).select(
-        "uuid", "departamento", "escuela", "pago", "edad"
-    )
-    # A per-row id as the last tiebreak numbers fully repeated rows the same way in every ranking.
-    base = base.withColumn("_rid", F.monotonically_increasing_id())
-    tie = ["uuid", "escuela", "edad", "_rid"]
-    top_fees = [
-        value_histogram(base, "pago", [group], descending=True).where(F.col("_ahead") < top).select("pago")
-        for group in ("departamento", "escuela")
-    ]
-    rows = base.join(top_fees[0].union(top_fees[1]).distinct(), "pago", "left_semi").select(*base.columns)
-    rows = with_row_numbers(
-        rows, "pago", tie, by=["departamento"], descending=True, names={"row_number": "rank_pago_dept"}, stats_from=base
-    )
-    rows = with_row_numbers(
-        rows, "pago", tie, by=["escuela"], descending=True, names={"row_number": "rank_pago_carrera"}, stats_from=base
+    with_fee = p.where(F.col("pago").isNotNull())
+    counts = _fee_counts(with_fee, "departamento", "escuela")
+    known = counts.where(F.col("edad").isNotNull())
+    base = with_fee.where(F.col("edad").isNotNull()).select("uuid", "departamento", "escuela", "pago", "edad")
+    tie = ["uuid", "escuela", "edad", "departamento"]
+    order = [F.desc("pago"), *[F.asc_nulls_first(c) for c in tie]]
+    # Copies of one row are numbered once, so that all rankings put them in the same order.
+    copy = F.row_number().over(Window.partitionBy(*base.columns).orderBy(F.lit(0))) - 1
+    first = _first_of_each(base, ["departamento", "escuela"], order, top).withColumn("_copy", copy)
+    first = written(first.withColumn("_id", F.monotonically_increasing_id()), "top-payers")
+    order.append(F.asc("_copy"))
+    places = {f"_in_{g}": F.row_number().over(Window.partitionBy(g).orderBy(*order)) for g in ("departamento", "escuela")}
+    rows = first.withColumns(places).where((F.col("_in_departamento") <= top) | (F.col("_in_escuela") <= top))
+    rows = written(rows.drop(*places), "top-payers")
+    rows = with_tied_rows_before(
+        rows, base, "pago", tie, "_id", {"_tied_dept": "departamento", "_tied_carrera": "escuela", "_tied": None}
+    )
+    for value, by, descending, names in (
+        ("pago", ["departamento"], True, {"rank": "_rank_dept"}),
+        ("pago", ["escuela"], True, {"rank": "_rank_carrera"}),
+        ("pago", [], False, {"rank": "_rank", "group_rows": "_total"}),
+        ("edad", [], False, {"percent_rank": "_pr_edad"}),
+    ):
+        rows = with_value_ranks(rows, value, by, descending, names, stats_from=known, weight="_rows")
+    kept = rows.withColumns({
+        "rank_pago_dept": (F.col("_rank_dept") + F.col("_tied_dept") + F.col("_copy")).cast("int"),
+        "rank_pago_carrera": (F.col("_rank_carrera") + F.col("_tied_carrera") + F.col("_copy")).cast("int"),
+        "cuartil_pago_general": ntile_of(F.col("_rank") - 1 + F.col("_tied") + F.col("_copy"), F.col("_total"), 4),
+    })
+    stats = counts.groupBy("departamento").agg(
+        (F.sum(F.col("pago") * F.col("_rows")) / F.sum("_rows")).alias("pago_prom_dept"),
+        F.sum("_rows").alias("total_estudiantes"),
     )
-    rows = with_row_numbers(rows, "pago", tie, names={"ntile:4": "cuartil_pago_general"}, stats_from=base)
-    rows = with_value_ranks(rows, "edad", names={"percent_rank": "_pr_edad"}, stats_from=base)
-    stats = (
-        p.where(F.col("pago").isNotNull())
-        .groupBy("departamento")
-        .agg(F.avg("pago").alias("pago_prom_dept"), _rows().alias("total_estudiantes"))
-    )
-    kept = rows.where((F.col("rank_pago_dept") <= top) | (F.col("rank_pago_carrera") <= top))
     category = classify(
         [
             (F.col("rank_pago_dept") <= 3, "TOP_3_DEPARTAMENTO"),
@@ -811,96 +821,87 @@ def top_payers_by_region_and_programme(p: DataFrame, top: int = 5) -> DataFrame:
 def fee_window_metrics(p: DataFrame) -> DataFrame:
     """Per paid application: region rank, neighbours and running mean age; programme rank and totals; global ranks.
 
-    Every window is computed from histograms of counts (see
-    ``padron.operators.ranking``); the programme totals are a grouped
-    aggregate joined back.
+    Only the row number and its neighbours differ between rows of one region,
+    programme and fee.  All other columns are worked out once per such group,
+    from one table of counts, and joined to the rows.
     """
     rows = p.where(_paid()).select("uuid", "departamento", "escuela", "pago", "edad")
-    base = rows
-    rows = with_row_numbers(
+    counts = _fee_counts(rows, "departamento", "escuela")
+    groups = ["departamento", "escuela", "pago"]
+    metrics = counts.select(*groups).distinct()
+    for by, names, mean_of in (
+        (["departamento"], {"running_mean": "edad_prom_dept"}, "edad"),
+        (["escuela"], {"rank": "rank_pago_carrera"}, None),
+        ([], {"dense_rank": "dense_rank_general", "percent_rank": "percentil_pago"}, None),
+    ):
+        metrics = with_value_ranks(metrics, "pago", by, True, names, mean_of, stats_from=counts, weight="_rows")
+    totals = counts.groupBy("escuela").agg(
+        F.sum(F.col("pago") * F.col("_rows")).alias("total_pago_carrera"),
+        F.max("pago").alias("pago_max_carrera"),
+        F.min("pago").alias("pago_min_carrera"),
+    )
+    metrics = written(join_null_safe(metrics, totals, ["escuela"]), "fee-metrics")
+    numbered = with_row_numbers(
         rows, "pago", ["uuid", "escuela", "edad"], by=["departamento"], descending=True,
         names={"row_number": "ranking_pago_dept", "lag": "pago_anterior", "lead": "pago_siguiente"},
     )
-    rows = with_value_ranks(
-        rows, "pago", by=["departamento"], descending=True, names={"running_mean": "edad_prom_dept"},
-        running_mean_of="edad", stats_from=base,
-    )
-    rows = with_value_ranks(
-        rows, "pago", by=["escuela"], descending=True, names={"rank": "rank_pago_carrera"}, stats_from=base
-    )
-    rows = with_value_ranks(
-        rows, "pago", descending=True, names={"dense_rank": "dense_rank_general", "percent_rank": "percentil_pago"},
-        stats_from=base,
-    )
-    totals = (
-        p.where(_paid())
-        .groupBy("escuela")
-        .agg(
-            F.sum("pago").cast("long").alias("total_pago_carrera"),
-            F.max("pago").alias("pago_max_carrera"),
-            F.min("pago").alias("pago_min_carrera"),
-        )
-    )
-    joined = rows.join(totals.withColumnRenamed("escuela", "_e"), F.col("escuela").eqNullSafe(F.col("_e")), "inner")
-    return joined.select(
+    return join_null_safe(numbered, metrics, groups).select(
         "uuid", "departamento", "escuela", "pago", "edad", "ranking_pago_dept", "rank_pago_carrera",
         "dense_rank_general", "total_pago_carrera", "edad_prom_dept", "pago_max_carrera", "pago_min_carrera",
         "pago_anterior", "pago_siguiente", "percentil_pago",
     )
 
 
-def fee_percentiles(p: DataFrame, limit: int | None = 30) -> DataFrame:
+def fee_percentiles(p: DataFrame, limit: int = 30) -> DataFrame:
     """Highest-percentile paid applications with programme ranks, deciles and mean gaps.
 
-    The percentile grows with the fee, so only rows whose fee is among the
-    ``limit`` highest (ties included) can be reported.  With a limit, the
-    per-row ranking work runs on those rows only; every histogram still
-    counts all rows, and whole tie blocks of the kept fees stay together, so
-    the ranks of the kept rows are those over the whole table.
+    The percentile grows with the fee, so the report holds the ``limit``
+    highest fees, and the first rows of each programme (one more than
+    ``limit``, for the next fee) hold all of them.  Percentiles, deciles, age
+    ranks and means come from one table of counts over all rows.
     """
     base = p.where(_paid() & F.col("edad").isNotNull()).select("uuid", "escuela", "pago", "edad")
-    base = base.withColumn("_rid", F.monotonically_increasing_id())
-    rows = base
-    if limit is not None:
-        lowest_kept = base.orderBy(F.desc("pago")).limit(limit).agg(F.min("pago"))
-        rows = base.where(F.col("pago") >= lowest_kept.scalar())
-    rows = with_row_numbers(
-        rows, "pago", ["uuid", "edad", "_rid"], by=["escuela"], descending=True,
-        names={"row_number": "rank_pago_carrera", "lag": "pago_anterior", "lead": "pago_siguiente"},
-        stats_from=base,
-    )
-    rows = with_value_ranks(rows, "edad", by=["escuela"], names={"dense_rank": "rank_edad_carrera"}, stats_from=base)
-    rows = with_value_ranks(rows, "pago", names={"percent_rank": "percentil_pago_general"}, stats_from=base)
-    rows = with_row_numbers(rows, "pago", ["uuid", "edad", "_rid"], names={"ntile:10": "decil_pago"}, stats_from=base)
-    means = (
-        p.where(_paid() & F.col("edad").isNotNull())
-        .groupBy("escuela")
-        .agg(F.avg("pago").alias("pago_prom_carrera"))
-        .withColumnRenamed("escuela", "_e")
-    )
-    joined = rows.join(means, F.col("escuela").eqNullSafe(F.col("_e")), "inner")
-    out = joined.select(
+    counts = _fee_counts(base, "escuela")
+    tie = ["uuid", "edad", "escuela"]
+    order = [F.desc("pago"), *[F.asc_nulls_first(c) for c in tie]]
+    programme = Window.partitionBy("escuela").orderBy(*order)
+    rows = _first_of_each(base, ["escuela"], order, limit + 1).withColumns({
+        "rank_pago_carrera": F.row_number().over(programme),
+        "pago_anterior": F.lag("pago").over(programme),
+        "pago_siguiente": F.lead("pago").over(programme),
+    })
+    # Copies of one row follow each other in the programme's order and in that of all rows.
+    copy = F.row_number().over(Window.partitionBy(*base.columns).orderBy("rank_pago_carrera")) - 1
+    rows = rows.withColumn("_copy", copy)
+    rows = rows.orderBy(F.desc("pago"), F.asc_nulls_first("escuela"), "rank_pago_carrera").limit(limit)
+    rows = written(rows.withColumn("_id", F.monotonically_increasing_id()), "top-fees")
+    rows = with_tied_rows_before(rows, base, "pago", tie, "_id", {"_tied": None})
+    for value, by, names in (
+        ("edad", ["escuela"], {"dense_rank": "rank_edad_carrera"}),
+        ("pago", [], {"percent_rank": "percentil_pago_general", "rank": "_rank", "group_rows": "_total"}),
+    ):
+        rows = with_value_ranks(rows, value, by, names=names, stats_from=counts, weight="_rows")
+    means = counts.groupBy("escuela").agg((F.sum(F.col("pago") * F.col("_rows")) / F.sum("_rows")).alias("pago_prom_carrera"))
+    return join_null_safe(rows, means, ["escuela"]).select(
         "uuid", "escuela", "pago", "edad", "rank_pago_carrera", "rank_edad_carrera", "percentil_pago_general",
-        "decil_pago", "pago_prom_carrera", (F.col("pago") - F.col("pago_prom_carrera")).alias("diferencia_promedio"),
+        ntile_of(F.col("_rank") - 1 + F.col("_tied") + F.col("_copy"), F.col("_total"), 10).alias("decil_pago"),
+        "pago_prom_carrera", (F.col("pago") - F.col("pago_prom_carrera")).alias("diferencia_promedio"),
         "pago_anterior", "pago_siguiente",
     ).orderBy(F.desc("percentil_pago_general"), F.asc_nulls_first("escuela"), "rank_pago_carrera")
-    return out.limit(limit) if limit is not None else out
 
 
 # ---------------------------------------------------------------- sorts and scorecards
 
 def applications_by_fee_then_age(p: DataFrame) -> DataFrame:
     """All applications by fee descending (NULL last), then age ascending (NULL first)."""
-    return p.select("uuid", "escuela", "edad", "pago", "departamento").orderBy(
-        F.desc_nulls_last("pago"), F.asc_nulls_first("edad")
-    )
+    columns = ["uuid", "escuela", "edad", "pago", "departamento"]
+    return sorted_with_ties_in_input_order(p.select(*columns), F.desc_nulls_last("pago"), F.asc_nulls_first("edad"))
 
 
 def applications_by_region_programme(p: DataFrame) -> DataFrame:
     """All applications by region, then programme (NULL first)."""
-    return p.select("departamento", "escuela", "sexo", "modalidad").orderBy(
-        F.asc_nulls_first("departamento"), F.asc_nulls_first("escuela")
-    )
+    columns = ["departamento", "escuela", "sexo", "modalidad"]
+    return sorted_with_ties_in_input_order(p.select(*columns), F.asc_nulls_first("departamento"), F.asc_nulls_first("escuela"))
 
 
 def inclusion_score(p: DataFrame, regions: tuple[str, ...] = (*MAIN_REGIONS, "PIURA"), limit: int | None = 25) -> DataFrame:

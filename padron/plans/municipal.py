@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from padron.functions.columns import exact, exact_sum, rnd, rounded_deviation, rounded_mean, rounded_quotient
 from padron.operators.groups import compare_periods, split_hot_key_join
-from padron.operators.ranking import ntile_of
+from padron.operators.ranking import ntile_of, sorted_with_ties_in_input_order
 
 PARQUE = "monto_parque_jardin"
 SERENAZGO = "monto_serenazgo"
@@ -446,7 +446,7 @@ def revenue_concentration(c: DataFrame, limit: int = 20) -> DataFrame:
 
 def charges_by_patrol_amount(c: DataFrame) -> DataFrame:
     """All rows by patrol charge, highest first (NULL last)."""
-    return c.select("cod_contribuyente", "distrito", SERENAZGO).orderBy(F.desc_nulls_last(SERENAZGO))
+    return sorted_with_ties_in_input_order(c.select("cod_contribuyente", "distrito", SERENAZGO), F.desc_nulls_last(SERENAZGO))
 
 
 def distinct_park_charges(c: DataFrame) -> DataFrame:

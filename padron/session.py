@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -33,3 +33,14 @@ def shared_dir(spark: SparkSession) -> str:
 def fresh_output_dir(spark: SparkSession, name: str) -> str:
     """A new, unused folder below the shared folder for one run's output."""
     return f"{shared_dir(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def written(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written once to the shared folder and read back.
+
+    Several later steps can start from the files instead of computing ``df``
+    again, and Spark knows the size of the result when it plans them.
+    """
+    path = fresh_output_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from padron.operators.ranking import with_row_numbers, with_value_ranks
+from padron.operators.ranking import sorted_with_ties_in_input_order, with_row_numbers, with_value_ranks
 from padron.operators.stats import index_quantiles
 
 
@@ -69,3 +69,15 @@ def test_index_quantiles(spark):
     df = spark.createDataFrame([(x,) for x in (40, 10, 30, 20, None)], "x int")
     r = index_quantiles(df, "x", {"q1": 0.25, "q3": 0.75, "mid": 0.5}).first()
     assert (r["q1"], r["q3"], r["mid"]) == (20, 40, 30)
+
+
+def test_sort_divides_rows_of_one_value(spark):
+    df = spark.range(0, 8000, 1, 8).select(F.lit(7).alias("v"), "id")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        rows = sorted_with_ties_in_input_order(df, F.desc("v")).withColumn("part", F.spark_partition_id()).collect()
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert [r["id"] for r in rows] == list(range(8000))
+    sizes = [sum(r["part"] == part for r in rows) for part in {r["part"] for r in rows}]
+    assert len(sizes) == 8 and max(sizes) < 2000

@@ -17,7 +17,7 @@ from tests.compare import as_multiset, diff, duckdb_rows
 
 UNLIMITED = {
     "age_vs_local_area_top15": lambda p, c: adm.age_vs_local_area(p, limit=None),
-    "fee_percentiles_top30": lambda p, c: adm.fee_percentiles(p, limit=None),
+    "fee_percentiles_top30": lambda p, c: adm.fee_percentiles(p, limit=p.count()),
     "collection_efficiency_top_taxpayers": lambda p, c: mun.collection_efficiency(c, limit=None),
     "top_taxpayers_by_total_charge": lambda p, c: mun.top_taxpayers_by_total_charge(c, limit=None),
 }
@@ -62,7 +62,7 @@ def test_result_does_not_depend_on_partitioning(spark, sf001, build):
 @pytest.mark.parametrize("k", [1, 3, 30])
 def test_fee_percentile_cut_equals_head_of_whole_ranking(spark, odd, k):
     p = jobs.applicants(spark, odd)
-    whole = adm.fee_percentiles(p, limit=None).limit(k).collect()
+    whole = adm.fee_percentiles(p, limit=p.count()).limit(k).collect()
     assert adm.fee_percentiles(p, limit=k).collect() == whole
 
 
@@ -74,4 +74,4 @@ def test_fee_percentile_cut_keeps_whole_tie_blocks(spark):
     rows += [(f"l{i}", "AB"[i % 2], 100 + i, 30) for i in range(12)]
     p = spark.createDataFrame(rows, "uuid string, escuela string, pago int, edad int")
     for k in (1, 2, 3, 8, 9):
-        assert adm.fee_percentiles(p, limit=k).collect() == adm.fee_percentiles(p, limit=None).limit(k).collect()
+        assert adm.fee_percentiles(p, limit=k).collect() == adm.fee_percentiles(p, limit=p.count()).limit(k).collect()
