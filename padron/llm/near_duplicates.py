@@ -10,7 +10,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from padron.llm.text import lower_words, stored
+from padron.llm.text import lower_words, stored, with_small
 
 WORDS = 5
 BANDS, ROWS = 32, 4
@@ -128,40 +128,106 @@ def _candidates(classes: DataFrame, least: float) -> DataFrame:
     return ordered.drop("turned").mapInArrow(meet, "a long, b long").distinct()
 
 
-def _closest_apart(classes: DataFrame, components: DataFrame, least: float, count: int = 8) -> DataFrame:
-    """For entries that share a band with another component, their ``count`` closest entries there."""
+def _cross_pairs(entries: dict[str, np.ndarray], least: float, percent: int, count: int | None) -> np.ndarray:
+    """Pairs of one block's left and right entries that lie in different components and may be similar enough.
+
+    With a ``count``, each left entry meets only that many closest ones.
+    """
+    left, right = (np.flatnonzero(entries["is_left"] == side) for side in (True, False))
+    bits = np.stack([entries["bits_1"], entries["bits_2"]]).view(np.uint64)
+    ids, sizes, groups = entries["doc_id"], entries["n_shingles"], entries["component_id"]
+    found = [np.empty((2, 0), np.int64)]
+    for i in left:
+        differ = np.bitwise_count(bits[:, right] ^ bits[:, i : i + 1]).sum(axis=0, dtype=int)
+        close = (groups[right] != groups[i]) & (1 - 2 * differ / (BANDS * ROWS) >= least)
+        close &= 100 * np.minimum(sizes[right], sizes[i]) >= percent * np.maximum(sizes[right], sizes[i])
+        close = np.flatnonzero(close)
+        if count is not None:
+            close = close[np.argsort(differ[close], kind="stable")[:count]]
+        other = ids[right[close]]
+        found.append(np.stack([np.minimum(other, ids[i]), np.maximum(other, ids[i])]))
+    return np.unique(np.concatenate(found, axis=1), axis=1)
+
+
+def _pairs_apart(
+    classes: DataFrame, components: DataFrame, least: float, percent: int, count: int | None = None, block: int = 500
+) -> DataFrame:
+    """Pairs that share a band, lie in different components and may be similar enough.
+
+    Entries outside the largest component of their band key meet all entries
+    of the key, or with a ``count`` their closest ones.  Both sides are cut into
+    blocks of about ``block`` entries, and each pair of blocks is one piece of
+    work, so a key with very many entries is spread over tasks.
+    """
 
     def meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            rows = np.stack([batch[c].to_numpy() for c in ("key", "doc_id", "bits_1", "bits_2", "component_id")])
+        def pairs(rows: dict[str, np.ndarray], cuts: np.ndarray) -> pa.RecordBatch:
             found = [np.empty((2, 0), np.int64)]
-            for run in np.split(rows, np.flatnonzero(np.diff(rows[0])) + 1, axis=1):
-                groups, sizes = np.unique(run[4], return_counts=True)
-                if len(groups) < 2:
-                    continue
-                bits = run[2:4].view(np.uint64)
-                for i in np.flatnonzero(run[4] != groups[np.argmax(sizes)]):
-                    differ = np.bitwise_count(bits ^ bits[:, i : i + 1]).sum(axis=0, dtype=int)
-                    close = np.flatnonzero((run[4] != run[4, i]) & (1 - 2 * differ / (BANDS * ROWS) >= least))
-                    close = run[1, close[np.argsort(differ[close], kind="stable")[:count]]]
-                    found.append(np.stack([np.minimum(close, run[1, i]), np.maximum(close, run[1, i])]))
-            pairs = np.unique(np.concatenate(found, axis=1), axis=1)
-            yield pa.RecordBatch.from_arrays([pa.array(pairs[0]), pa.array(pairs[1])], names=["a", "b"])
+            for start, end in zip(cuts[:-1], cuts[1:]):
+                found.append(_cross_pairs({name: column[start:end] for name, column in rows.items()}, least, percent, count))
+            both = np.unique(np.concatenate(found, axis=1), axis=1)
+            return pa.RecordBatch.from_arrays([pa.array(both[0]), pa.array(both[1])], names=["a", "b"])
+
+        kept = None  # the rows of the running block, which may go on in the next batch
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            rows = {name: batch[name].to_numpy(zero_copy_only=False) for name in batch.schema.names}
+            if kept is not None:
+                rows = {name: np.concatenate([kept[name], column]) for name, column in rows.items()}
+            place = np.stack([rows["key"], rows["left_block"], rows["right_block"]])
+            cuts = np.concatenate([[0], np.flatnonzero((place[:, 1:] != place[:, :-1]).any(axis=0)) + 1])
+            yield pairs(rows, cuts)
+            kept = {name: column[cuts[-1] :] for name, column in rows.items()}
+        if kept is not None:
+            yield pairs(kept, np.array([0, len(kept["key"])]))
 
     placed = classes.join(components, "doc_id", "left").withColumn("component_id", F.coalesce("component_id", "doc_id"))
-    entries = placed.select(F.explode("bands").alias("key"), "doc_id", "bits_1", "bits_2", "component_id")
-    ordered = entries.repartitionByRange("key", "doc_id").sortWithinPartitions("key", "doc_id")
-    return ordered.mapInArrow(meet, "a long, b long").distinct()
+    entries = placed.select(F.explode("bands").alias("key"), "doc_id", "n_shingles", "bits_1", "bits_2", "component_id")
+    sizes = entries.groupBy("key", "component_id").agg(F.count(F.lit(1)).alias("size"))
+    keys = sizes.groupBy("key").agg(
+        F.count(F.lit(1)).alias("groups"), F.sum("size").alias("total"), F.max(F.struct("size", "component_id")).alias("main"))
+    keys = keys.where("groups > 1").select(
+        "key", F.col("main.component_id").alias("main"),
+        F.ceil((F.col("total") - F.col("main.size")) / block).cast("int").alias("left_blocks"),
+        F.ceil(F.col("total") / block).cast("int").alias("right_blocks"))
+    keys = stored(keys, "mixed-keys")
+    # Keys with many entries are few and go to all workers; the others are joined by key.
+    large = F.broadcast(keys.where("right_blocks > 1"))
+    mixed = entries.join(large, "key").unionByName(
+        entries.join(large, "key", "left_anti").join(keys.where("right_blocks = 1"), "key"))
+    own = F.xxhash64("doc_id")
+    sides = mixed.withColumn("is_left", F.expr("explode(if(component_id <> main, array(true, false), array(false)))"))
+    dealt = sides.withColumn("other_block", F.expr("explode(sequence(0, if(is_left, right_blocks, left_blocks) - 1))"))
+    dealt = dealt.select(
+        "key", "is_left", "doc_id", "n_shingles", "bits_1", "bits_2", "component_id",
+        F.when(F.col("is_left"), F.pmod(own, "left_blocks")).otherwise(F.col("other_block")).cast("long").alias("left_block"),
+        F.when(F.col("is_left"), F.col("other_block")).otherwise(F.pmod(own, "right_blocks")).cast("long").alias("right_block"))
+    place = ["key", "left_block", "right_block"]
+    return dealt.repartition(*place).sortWithinPartitions(*place).mapInArrow(meet, "a long, b long").distinct()
 
 
 def _verified(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
     """The pairs whose full shingle sets are similar enough."""
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known: dict[int, np.ndarray] = {}  # sets of texts seen lately, as a text can be in many pairs
+        held = 0
+
+        def own(doc_id: int, text: pa.Scalar) -> np.ndarray:
+            nonlocal held
+            if doc_id not in known:
+                if held > 2_000_000:
+                    known.clear()
+                    held = 0
+                known[doc_id] = shingles(text.as_py())
+                held += len(known[doc_id])
+            return known[doc_id]
+
         for batch in batches:
             similar = []
-            for one, other in zip(batch["text_a"], batch["text_b"]):
-                x, y = shingles(one.as_py()), shingles(other.as_py())
+            for a, b, one, other in zip(batch["a"].to_pylist(), batch["b"].to_pylist(), batch["text_a"], batch["text_b"]):
+                x, y = own(a, one), own(b, other)
                 both = len(np.intersect1d(x, y, assume_unique=True))
                 similar.append(100 * both >= percent * (len(x) + len(y) - both))
             yield batch.select(["a", "b"]).filter(pa.array(similar, pa.bool_()))
@@ -210,8 +276,8 @@ def near_duplicate_groups(documents: DataFrame, percent: int = 75) -> DataFrame:
     links reach and ``kept`` marks its document.  Equal sets form one class by
     a 128-bit digest.  Classes that share one of 32 bands of four MinHash
     coordinates are compared on their full sets (a pair at 75% shares none
-    with a chance of 0.0005%); pairs within a component already found are not
-    compared again.
+    with a chance of 0.0005%).  Only pairs within a component already found are
+    left out, so the components are those of all such pairs.
 
     Texts without words (null, empty or blank) are linked with nothing.  A row
     with a null ``doc_id`` takes no part and keeps a null component.  Repeated
@@ -221,7 +287,7 @@ def near_duplicate_groups(documents: DataFrame, percent: int = 75) -> DataFrame:
     with_words = signed.where("n_shingles > 0 and doc_id is not null")
     classes = stored(
         with_words.groupBy("set_1", "set_2").agg(
-            F.min("doc_id").alias("doc_id"), F.first("bands").alias("bands"),
+            F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n_shingles"), F.first("bands").alias("bands"),
             F.first("bits_1").alias("bits_1"), F.first("bits_2").alias("bits_2")),
         "classes")
     # Five standard deviations below the wanted similarity, as estimated from 128 bits.
@@ -237,10 +303,16 @@ def near_duplicate_groups(documents: DataFrame, percent: int = 75) -> DataFrame:
     links = stored(_verified(nearest, texts, percent), "links")
     rest = _apart(pairs.join(nearest, ["a", "b"], "left_anti"), connected_components(links))
     links = links.union(stored(_verified(rest, texts, percent), "links"))
-    # Last, documents of large groups that met none of their partners.
-    near = classes.join(ids, "doc_id", "left_semi")
-    missed = _closest_apart(near, connected_components(links), least).join(pairs, ["a", "b"], "left_anti")
-    links = links.union(stored(_verified(missed, texts, percent), "links"))
+    # Last, what these pairs left apart: first the closest partners, then every other pair that may be similar.
+    for count in (8, None):
+        missed = _pairs_apart(classes, connected_components(links), least, percent, count)
+        missed = stored(missed.join(pairs, ["a", "b"], "left_anti"), "candidates")
+        new = missed.select(F.col("a").alias("doc_id")).union(missed.select("b")).distinct().join(ids, "doc_id", "left_anti")
+        more = with_small(documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string")), stored(new, "ids"), "doc_id")
+        texts = texts.union(stored(more.dropDuplicates(["doc_id"]), "texts"))
+        ids = ids.union(new)
+        links = links.union(stored(_verified(missed, texts, percent), "links"))
+        pairs = pairs.union(missed)
     # A repeated id with several texts joins their classes.
     same = with_words.join(classes.select("set_1", "set_2", F.col("doc_id").alias("first_id")), ["set_1", "set_2"])
     members = same.select("doc_id", "first_id").distinct()

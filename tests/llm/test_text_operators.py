@@ -165,6 +165,29 @@ def test_near_duplicates_match_all_pairs(spark, docs, empty):
     assert near_duplicates.near_duplicate_groups(empty).count() == 0
 
 
+def test_large_group_of_borderline_copies_matches_all_pairs(spark):
+    """Most pairs lie just below the limit; only the first three copies link the others."""
+    made, texts = random.Random(5), []
+    for i in range(2000):
+        copy = [f"w{k}" for k in range(300)]
+        for k in made.sample(range(300), 1 if i < 3 else made.choice((5, 6))):
+            copy[k] = f"x{made.random()}"
+        texts.append(" ".join(copy))
+    sets = [near_duplicates.shingles(t) for t in texts]
+    _, places, uses = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    columns, shared = np.cumsum(uses > 1) - 1, np.zeros((len(sets), (uses > 1).sum()), np.float32)
+    owners = np.repeat(np.arange(len(sets)), [len(s) for s in sets])
+    common = uses[places] > 1
+    shared[owners[common], columns[places[common]]] = 1
+    both, sizes = shared @ shared.T, np.array([len(s) for s in sets])
+    linked = 100 * both >= 75 * (sizes[:, None] + sizes - both)
+    group, before = np.arange(len(sets)), None
+    while before is None or (group != before).any():
+        before, group = group, np.array([group[row].min() for row in linked])
+    found = near_duplicates.near_duplicate_groups(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    assert {r["doc_id"]: r["component_id"] for r in found.collect()} == dict(enumerate(group.tolist()))
+
+
 def test_lattice_sums_all_segmentations():
     pieces = {b"a", b"b", b"ab", b"ba", b"aba"}
     lattice = lm_scoring.Lattice(pieces, {b"a": 3, b"ab": 1}, {b"b": 2, b"aba": 4})
