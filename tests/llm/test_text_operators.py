@@ -221,6 +221,19 @@ def test_toxic_passages(spark, empty):
     assert toxicity.toxic_documents(empty, labels).count() == 0
 
 
+def test_toxic_words_of_few_documents_are_learnt(spark):
+    """Only 6 of the labelled documents hold the rarer toxic word; both words are made up for the test."""
+    made = random.Random(3)
+    texts = []
+    for i in range(420):
+        words = [made.choice(WORDS) + made.choice(WORDS) for _ in range(80)]
+        texts.append((i, " ".join(words + (["zorgface"] * 3 if i < 60 else ["mirkvolt"] * 3 if i < 66 or i >= 410 else []))))
+    docs = spark.createDataFrame(texts, "doc_id long, text string")
+    labels = spark.createDataFrame([(i, int(i < 66)) for i in range(400)], "doc_id long, toxic int")
+    found = toxicity.toxic_documents(docs, labels).where("score >= 0.5").collect()
+    assert {r["doc_id"] for r in found} == {*range(66), *range(410, 420)}
+
+
 def test_segments_are_the_maximal_ones():
     for _ in range(200):
         places = sorted(rng.sample(range(30), 8))
