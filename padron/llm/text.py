@@ -38,6 +38,19 @@ def with_small(df: DataFrame, small: DataFrame, on: str, most_rows: int = 20_000
     return df.join(F.broadcast(small) if small.count() <= most_rows else small, on)
 
 
+def joined_evenly(rows: DataFrame, table: DataFrame, on: list[str], count: str, most_keys: int = 2_000) -> DataFrame:
+    """``rows`` joined with a stored table of one row per key, so that no key gathers its rows in one task.
+
+    ``count`` is the table's column with the number of rows of each key.  At most
+    ``most_keys`` keys can have more than one in ``most_keys`` of all rows; they are sent to all
+    workers, and the others are joined by key.
+    """
+    total = table.agg(F.sum(count)).first()[0] or 0
+    frequent = F.broadcast(table.where(F.col(count) * most_keys > total))
+    others = rows.join(frequent.select(*on), on, "left_anti")
+    return rows.join(frequent, on).unionByName(others.join(table.where(F.col(count) * most_keys <= total), on))
+
+
 _LETTERS = bytes(
     b + 32 if 65 <= b <= 90 else b if b >= 128 or chr(b).isalnum() else 32 for b in range(256)
 )
