@@ -20,7 +20,8 @@ from padron.llm.text import joined_evenly, raw_words, stored
 
 _BASE = 0x9E3779B97F4A7C15
 _INVERSE = pow(_BASE, -1, 2**64)
-BLOCKS = "doc_id long, text_key long, mark long, block long, start int, windows array<long>"
+BLOCKS = "doc_id long, text_key long, mark long, block long, start int, count int"
+WINDOWS = "doc_id long, text_key long, mark long, window long, start int"
 
 
 def _mixed(x: np.ndarray) -> np.ndarray:
@@ -70,38 +71,79 @@ def reference_blocks(text: str | None, window: int, gram: int) -> tuple[np.ndarr
     return windows, starts, marks[starts], _mixed(sums * _powers(_INVERSE, len(windows))[starts] + lengths)
 
 
-def _indexed(documents: DataFrame, window: int, gram: int) -> DataFrame:
-    def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _batched(pieces: Iterator[tuple], names: list[str], least: int = 50_000) -> Iterator[pa.RecordBatch]:
+    """The rows of many small pieces; a piece has a document's id and key, which are repeated, and its columns."""
+
+    def joined() -> pa.RecordBatch:
+        sizes = [len(piece[2]) for piece in held]
+        columns = [np.repeat([piece[i] for piece in held], sizes) for i in (0, 1)]
+        columns += [np.concatenate([piece[i] for piece in held]) for i in range(2, len(names))]
+        return pa.RecordBatch.from_arrays([pa.array(c.view(np.int64) if c.dtype == np.uint64 else c) for c in columns], names=names)
+
+    held, size = [], 0
+    for piece in pieces:
+        held.append(piece)
+        size += len(piece[2])
+        if size >= least:
+            yield joined()
+            held, size = [], 0
+    if held:
+        yield joined()
+
+
+def _indexed(texts: DataFrame, window: int, gram: int) -> DataFrame:
+    def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
         for batch in batches:
             for doc_id, key, text in zip(*(batch[name] for name in ("doc_id", "text_key", "text"))):
                 windows, starts, marks, found = reference_blocks(text.as_py(), window, gram)
-                lists = pa.ListArray.from_arrays(np.append(starts, len(windows)).astype(np.int32), windows.view(np.int64))
-                if len(starts):
-                    same = lambda value: pa.array(np.full(len(starts), value.as_py(), np.int64))
-                    yield pa.RecordBatch.from_arrays(
-                        [same(doc_id), same(key), pa.array(marks.view(np.int64)), pa.array(found.view(np.int64)),
-                         pa.array(starts.astype(np.int32)), lists],
-                        names=["doc_id", "text_key", "mark", "block", "start", "windows"])
+                counts = np.diff(np.append(starts, len(windows)))
+                yield doc_id.as_py(), key.as_py(), marks, found, starts.astype(np.int32), counts.astype(np.int32)
+
+    def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return _batched(pieces(batches), ["doc_id", "text_key", "mark", "block", "start", "count"])
+
+    return texts.where("doc_id is not null").select("doc_id", "text_key", "text").mapInArrow(blocks, BLOCKS)
+
+
+def _opened(texts: DataFrame, factors: DataFrame, window: int, gram: int) -> DataFrame:
+    """The single windows of the texts' ``open`` blocks."""
+
+    def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+        for batch in batches:
+            for doc_id, key, text, wanted in zip(*(batch[name] for name in ("doc_id", "text_key", "text", "open"))):
+                found, starts, marks, _ = reference_blocks(text.as_py(), window, gram)
+                counts = np.diff(np.append(starts, len(found)))
+                chosen = np.repeat(np.isin(starts, wanted.values.to_numpy()), counts)
+                yield doc_id.as_py(), key.as_py(), np.repeat(marks, counts)[chosen], found[chosen], np.flatnonzero(chosen).astype(np.int32)
+
+    def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return _batched(pieces(batches), ["doc_id", "text_key", "mark", "window", "start"])
 
-    return documents.where("doc_id is not null").select("doc_id", "text_key", "text").mapInArrow(blocks, BLOCKS)
+    wanted = factors.where(F.size("open") > 0).select("doc_id", "text_key", "open")
+    return texts.join(wanted, ["doc_id", "text_key"]).select("doc_id", "text_key", "text", "open").mapInArrow(windows, WINDOWS)
 
 
-def _copied_ranges(documents: DataFrame, window: int, gram: int) -> DataFrame:
-    """``doc_id, text_key, start, count``: runs of windows that also stand in a document with a smaller id."""
-    blocks = stored(_indexed(documents, window, gram), "blocks")
+def _copied_ranges(texts: DataFrame, window: int, gram: int) -> DataFrame:
+    """``doc_id, text_key, ranges``: runs of windows that also stand in a document with a smaller id."""
+    blocks = stored(_indexed(texts, window, gram), "blocks")
     first = [F.min("doc_id").alias("first_id"), F.max("doc_id").alias("last_id"), F.count(F.lit(1)).alias("n")]
     index = stored(blocks.groupBy("mark", "block").agg(*first), "index")
-    # A window can only recur where its mark does.
+    # A window can only recur where its mark does, and outside equal blocks only if the mark has several.
     marks = index.groupBy("mark").agg(F.min("first_id").alias("a"), F.max("last_id").alias("b"), F.count(F.lit(1)).alias("m"))
-    index = stored(joined_evenly(index, stored(marks.where("a < b").drop("a", "b"), "marks"), ["mark"], "m").drop("last_id", "m"), "index")
-    placed = joined_evenly(blocks, index, ["mark", "block"], "n")
-    factors = placed.where("doc_id > first_id").select("doc_id", "text_key", "start", F.size("windows").alias("count"))
-    # Where factors end, and in text that no earlier document holds as a whole block, single windows are looked up.
-    edges = placed.where("doc_id = first_id").select("doc_id", "text_key", "mark", "start", F.posexplode("windows").alias("place", "window"))
-    edges = stored(edges.select("doc_id", "text_key", "mark", "window", (F.col("start") + F.col("place")).alias("start")), "edges")
-    known = stored(edges.groupBy("mark", "window").agg(*first).where("first_id < last_id").drop("last_id"), "windows")
-    single = joined_evenly(edges, known, ["mark", "window"], "n").where("doc_id > first_id")
-    return factors.union(single.select("doc_id", "text_key", "start", F.lit(1)))
+    marks = stored(marks.where("a < b").drop("a", "b"), "marks")
+    index = stored(joined_evenly(index, marks, ["mark"], "m").drop("last_id"), "index")
+    # A factor is copied from the first document that holds the block.  Where factors end, and
+    # in blocks that no earlier document holds as a whole, single windows are looked up.
+    listed = lambda condition, value: F.collect_list(F.when(F.expr(condition), value)).alias
+    factors = joined_evenly(blocks, index, ["mark", "block"], "n").where("doc_id > first_id or m > 1").groupBy("doc_id", "text_key").agg(
+        listed("doc_id > first_id", F.struct("start", "count"))("copied"), listed("doc_id = first_id", F.col("start"))("open"))
+    factors = stored(factors, "factors")
+    windows = stored(_opened(texts, factors, window, gram), "windows")
+    known = stored(windows.groupBy("mark", "window").agg(*first).where("first_id < last_id").drop("last_id"), "known")
+    single = joined_evenly(windows, known, ["mark", "window"], "n").where("doc_id > first_id")
+    single = single.select("doc_id", "text_key", F.array(F.struct("start", F.lit(1).alias("count"))).alias("copied"))
+    every = factors.select("doc_id", "text_key", "copied").union(single)
+    return every.groupBy("doc_id", "text_key").agg(F.array_sort(F.flatten(F.collect_list("copied"))).alias("ranges"))
 
 
 def remove_repeated_passages(documents: DataFrame, window: int = 50, gram: int = 12) -> DataFrame:
@@ -118,8 +160,7 @@ def remove_repeated_passages(documents: DataFrame, window: int = 50, gram: int =
     """
     texts = documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
     texts = texts.withColumn("text_key", F.xxhash64("text"))
-    ranges = _copied_ranges(texts, window, gram).groupBy("doc_id", "text_key").agg(
-        F.sort_array(F.collect_set(F.struct("start", "count"))).alias("ranges"))
+    ranges = _copied_ranges(texts, window, gram)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
