@@ -10,12 +10,12 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from padron.llm.text import lower_words, stored, with_small
+from padron.llm.text import joined_evenly, lower_words, stored, with_small
 
 WORDS = 5
 BANDS, ROWS = 32, 4
 _MIX = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0xD6E8FEB86659FD93, 0xA0761D6478BD642F], np.uint64)
-SIGNATURES = "doc_id long, n_shingles long, set_1 long, set_2 long, bands array<long>, bits_1 long, bits_2 long"
+SIGNATURES = "doc_id long, text_key long, n_shingles long, set_1 long, set_2 long, bits_1 long, bits_2 long, bands array<long>"
 
 
 def shingles(text: str | None, width: int = WORDS) -> np.ndarray:
@@ -60,7 +60,7 @@ def signature(shingle_set: np.ndarray, size: int = BANDS * ROWS) -> np.ndarray:
     return least
 
 
-def _signatures(documents: DataFrame) -> DataFrame:
+def _signatures(texts: DataFrame) -> DataFrame:
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         salts = np.arange(1, BANDS + 1, dtype=np.uint64) * _MIX[1]
         for batch in batches:
@@ -80,14 +80,14 @@ def _signatures(documents: DataFrame) -> DataFrame:
                     keys = ((keys ^ (keys >> np.uint64(31))) + row) * _MIX[2]
                 bands.append(keys.view(np.int64))
                 bits.append(np.packbits((minima >> np.uint32(9)).astype(np.uint8) & 1).view(np.int64))
-            columns = [batch["doc_id"], pa.array(sizes, pa.int64())]
+            columns = [batch["doc_id"], batch["text_key"], pa.array(sizes, pa.int64())]
             columns += [pa.array([s[i] for s in sets], pa.int64()) for i in (0, 1)]
-            columns += [pa.array(bands, pa.list_(pa.int64()))]
             columns += [pa.array([b[i] for b in bits], pa.int64()) for i in (0, 1)]
+            columns += [pa.array(bands, pa.list_(pa.int64()))]
             yield pa.RecordBatch.from_arrays(
-                columns, names=["doc_id", "n_shingles", "set_1", "set_2", "bands", "bits_1", "bits_2"])
+                columns, names=["doc_id", "text_key", "n_shingles", "set_1", "set_2", "bits_1", "bits_2", "bands"])
 
-    return documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(sign, SIGNATURES)
+    return texts.mapInArrow(sign, SIGNATURES)
 
 
 def _candidates(classes: DataFrame, least: float) -> DataFrame:
@@ -103,7 +103,7 @@ def _candidates(classes: DataFrame, least: float) -> DataFrame:
     def meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         kept = None  # the first entry of the running key, and the last entry seen
         for batch in batches:
-            rows = np.stack([batch[c].to_numpy() for c in ("key", "doc_id", "bits_1", "bits_2")])
+            rows = np.stack([batch[c].to_numpy() for c in ("key", "node", "bits_1", "bits_2")])
             if not rows.shape[1]:
                 continue
             carried = 0 if kept is None else 2
@@ -121,90 +121,24 @@ def _candidates(classes: DataFrame, least: float) -> DataFrame:
             found = np.unique(np.stack([low, high]), axis=1)
             yield pa.RecordBatch.from_arrays([pa.array(found[0]), pa.array(found[1])], names=["a", "b"])
 
-    entries = classes.select("doc_id", "bits_1", "bits_2", F.posexplode("bands").alias("band", "key"))
+    entries = classes.select("node", "bits_1", "bits_2", F.posexplode("bands").alias("band", "key"))
     turned = F.expr("shiftleft(bits_1, band * 2) | shiftrightunsigned(bits_2, 64 - band * 2)")
-    entries = entries.select("key", turned.alias("turned"), "doc_id", "bits_1", "bits_2")
-    ordered = entries.repartitionByRange("key", "turned", "doc_id").sortWithinPartitions("key", "turned", "doc_id")
+    entries = entries.select("key", turned.alias("turned"), "node", "bits_1", "bits_2")
+    ordered = entries.repartitionByRange("key", "turned", "node").sortWithinPartitions("key", "turned", "node")
     return ordered.drop("turned").mapInArrow(meet, "a long, b long").distinct()
 
 
-def _cross_pairs(entries: dict[str, np.ndarray], least: float, percent: int, count: int | None) -> np.ndarray:
-    """Pairs of one block's left and right entries that lie in different components and may be similar enough.
+def _largest_difference(percent: int) -> float:
+    """Bits in which the signatures of documents at ``percent`` differ at most, five standard deviations allowed for."""
+    share = percent / 100
+    size = BANDS * ROWS
+    return size * (1 - share) / 2 + 5 * (size * (1 + share) / 2 * (1 - share) / 2) ** 0.5
 
-    With a ``count``, each left entry meets only that many closest ones.
-    """
-    left, right = (np.flatnonzero(entries["is_left"] == side) for side in (True, False))
-    bits = np.stack([entries["bits_1"], entries["bits_2"]]).view(np.uint64)
-    ids, sizes, groups = entries["doc_id"], entries["n_shingles"], entries["component_id"]
-    found = [np.empty((2, 0), np.int64)]
-    for i in left:
-        differ = np.bitwise_count(bits[:, right] ^ bits[:, i : i + 1]).sum(axis=0, dtype=int)
-        close = (groups[right] != groups[i]) & (1 - 2 * differ / (BANDS * ROWS) >= least)
-        close &= 100 * np.minimum(sizes[right], sizes[i]) >= percent * np.maximum(sizes[right], sizes[i])
-        close = np.flatnonzero(close)
-        if count is not None:
-            close = close[np.argsort(differ[close], kind="stable")[:count]]
-        other = ids[right[close]]
-        found.append(np.stack([np.minimum(other, ids[i]), np.maximum(other, ids[i])]))
-    return np.unique(np.concatenate(found, axis=1), axis=1)
-
-
-def _pairs_apart(
-    classes: DataFrame, components: DataFrame, least: float, percent: int, count: int | None = None, block: int = 500
-) -> DataFrame:
-    """Pairs that share a band, lie in different components and may be similar enough.
-
-    Entries outside the largest component of their band key meet all entries
-    of the key, or with a ``count`` their closest ones.  Both sides are cut into
-    blocks of about ``block`` entries, and each pair of blocks is one piece of
-    work, so a key with very many entries is spread over tasks.
-    """
 
-    def meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def pairs(rows: dict[str, np.ndarray], cuts: np.ndarray) -> pa.RecordBatch:
-            found = [np.empty((2, 0), np.int64)]
-            for start, end in zip(cuts[:-1], cuts[1:]):
-                found.append(_cross_pairs({name: column[start:end] for name, column in rows.items()}, least, percent, count))
-            both = np.unique(np.concatenate(found, axis=1), axis=1)
-            return pa.RecordBatch.from_arrays([pa.array(both[0]), pa.array(both[1])], names=["a", "b"])
-
-        kept = None  # the rows of the running block, which may go on in the next batch
-        for batch in batches:
-            if not batch.num_rows:
-                continue
-            rows = {name: batch[name].to_numpy(zero_copy_only=False) for name in batch.schema.names}
-            if kept is not None:
-                rows = {name: np.concatenate([kept[name], column]) for name, column in rows.items()}
-            place = np.stack([rows["key"], rows["left_block"], rows["right_block"]])
-            cuts = np.concatenate([[0], np.flatnonzero((place[:, 1:] != place[:, :-1]).any(axis=0)) + 1])
-            yield pairs(rows, cuts)
-            kept = {name: column[cuts[-1] :] for name, column in rows.items()}
-        if kept is not None:
-            yield pairs(kept, np.array([0, len(kept["key"])]))
-
-    placed = classes.join(components, "doc_id", "left").withColumn("component_id", F.coalesce("component_id", "doc_id"))
-    entries = placed.select(F.explode("bands").alias("key"), "doc_id", "n_shingles", "bits_1", "bits_2", "component_id")
-    sizes = entries.groupBy("key", "component_id").agg(F.count(F.lit(1)).alias("size"))
-    keys = sizes.groupBy("key").agg(
-        F.count(F.lit(1)).alias("groups"), F.sum("size").alias("total"), F.max(F.struct("size", "component_id")).alias("main"))
-    keys = keys.where("groups > 1").select(
-        "key", F.col("main.component_id").alias("main"),
-        F.ceil((F.col("total") - F.col("main.size")) / block).cast("int").alias("left_blocks"),
-        F.ceil(F.col("total") / block).cast("int").alias("right_blocks"))
-    keys = stored(keys, "mixed-keys")
-    # Keys with many entries are few and go to all workers; the others are joined by key.
-    large = F.broadcast(keys.where("right_blocks > 1"))
-    mixed = entries.join(large, "key").unionByName(
-        entries.join(large, "key", "left_anti").join(keys.where("right_blocks = 1"), "key"))
-    own = F.xxhash64("doc_id")
-    sides = mixed.withColumn("is_left", F.expr("explode(if(component_id <> main, array(true, false), array(false)))"))
-    dealt = sides.withColumn("other_block", F.expr("explode(sequence(0, if(is_left, right_blocks, left_blocks) - 1))"))
-    dealt = dealt.select(
-        "key", "is_left", "doc_id", "n_shingles", "bits_1", "bits_2", "component_id",
-        F.when(F.col("is_left"), F.pmod(own, "left_blocks")).otherwise(F.col("other_block")).cast("long").alias("left_block"),
-        F.when(F.col("is_left"), F.col("other_block")).otherwise(F.pmod(own, "right_blocks")).cast("long").alias("right_block"))
-    place = ["key", "left_block", "right_block"]
-    return dealt.repartition(*place).sortWithinPartitions(*place).mapInArrow(meet, "a long, b long").distinct()
+def _texts(texts: DataFrame, classes: DataFrame, nodes: DataFrame) -> DataFrame:
+    """``node, text`` of the given nodes."""
+    wanted = stored(classes.select("node", "text_key").join(nodes, "node"), "nodes")
+    return stored(with_small(texts, wanted, "text_key").select("node", "text").dropDuplicates(["node"]), "texts")
 
 
 def _verified(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
@@ -214,15 +148,15 @@ def _verified(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
         known: dict[int, np.ndarray] = {}  # sets of texts seen lately, as a text can be in many pairs
         held = 0
 
-        def own(doc_id: int, text: pa.Scalar) -> np.ndarray:
+        def own(node: int, text: pa.Scalar) -> np.ndarray:
             nonlocal held
-            if doc_id not in known:
+            if node not in known:
                 if held > 2_000_000:
                     known.clear()
                     held = 0
-                known[doc_id] = shingles(text.as_py())
-                held += len(known[doc_id])
-            return known[doc_id]
+                known[node] = shingles(text.as_py())
+                held += len(known[node])
+            return known[node]
 
         for batch in batches:
             similar = []
@@ -232,92 +166,184 @@ def _verified(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
                 similar.append(100 * both >= percent * (len(x) + len(y) - both))
             yield batch.select(["a", "b"]).filter(pa.array(similar, pa.bool_()))
 
-    one = texts.select(F.col("doc_id").alias("a"), F.col("text").alias("text_a"))
-    other = texts.select(F.col("doc_id").alias("b"), F.col("text").alias("text_b"))
+    one = texts.select(F.col("node").alias("a"), F.col("text").alias("text_a"))
+    other = texts.select(F.col("node").alias("b"), F.col("text").alias("text_b"))
     return pairs.hint("merge").join(one, "a").hint("merge").join(other, "b").select("a", "b", "text_a", "text_b").mapInArrow(compare, "a long, b long")
 
 
 def connected_components(links: DataFrame) -> DataFrame:
-    """``doc_id, component_id`` for every node of the links ``(a, b)``: its smallest reachable id.
+    """``node, component`` for every node of the links ``(a, b)``: the smallest node that it reaches.
 
     Each round ties every node to the smallest node near it, first among its
     larger neighbours and then among its smaller ones, until nothing changes.
+    The smallest neighbours are stored before they are joined: both sides of
+    the join are then dealt anew, and Spark can split a node with very many links.
     """
     edges = links.select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v")).where("u > v").distinct()
     edges = stored(edges, "links")
     state = None
     while True:
         both = edges.union(edges.select("v", "u"))
-        least = both.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("least"))
+        least = stored(both.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("least")), "least")
         large = both.join(least, "u").where("v > u").select(F.col("v").alias("u"), F.col("least").alias("v")).distinct()
-        least = large.groupBy("u").agg(F.min("v").alias("least"))
+        large = stored(large, "links")
+        least = stored(large.groupBy("u").agg(F.min("v").alias("least")), "least")
         small = large.join(least, "u").select(F.col("v").alias("u"), F.col("least").alias("v")).union(least)
         edges = stored(small.where("u > v").distinct(), "links")
         now = edges.agg(F.count(F.lit(1)), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first()
         if now == state:
             break
         state = now
-    return edges.select(F.col("u").alias("doc_id"), F.col("v").alias("component_id"))
+    return edges.select(F.col("u").alias("node"), F.col("v").alias("component"))
 
 
 def _apart(pairs: DataFrame, components: DataFrame) -> DataFrame:
     """The pairs that do not lie in one component yet."""
-    one = components.select(F.col("doc_id").alias("a"), F.col("component_id").alias("in_a"))
-    other = components.select(F.col("doc_id").alias("b"), F.col("component_id").alias("in_b"))
+    one = components.select(F.col("node").alias("a"), F.col("component").alias("in_a"))
+    other = components.select(F.col("node").alias("b"), F.col("component").alias("in_b"))
     known = pairs.join(one, "a", "left").join(other, "b", "left")
     return known.where(F.coalesce("in_a", "a") != F.coalesce("in_b", "b")).select("a", "b")
 
 
-def near_duplicate_groups(documents: DataFrame, percent: int = 75) -> DataFrame:
-    """``doc_id, n_shingles, component_id, kept`` for every document.
+def _mixed_entries(classes: DataFrame, components: DataFrame) -> DataFrame:
+    """The entries of all band keys that hold several components, with the key's largest one and its number of entries."""
+    placed = classes.join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    entries = placed.select(F.explode("bands").alias("key"), "node", "n_shingles", "bits_1", "bits_2", "component")
+    keys = entries.groupBy("key", "component").agg(F.count(F.lit(1)).alias("size")).groupBy("key").agg(
+        F.count(F.lit(1)).alias("groups"), F.sum("size").alias("total"), F.max(F.struct("size", "component")).alias("main"))
+    keys = stored(keys.where("groups > 1").select("key", "total", F.col("main.component").alias("main")), "mixed-keys")
+    return stored(joined_evenly(entries, keys, ["key"], "total"), "mixed-entries")
+
+
+def _small_key_pairs(entries: DataFrame, percent: int) -> DataFrame:
+    """Pairs of entries of one key that lie in different components and may be similar enough."""
+    names = ("node", "component", "n_shingles", "bits_1", "bits_2")
+    one, other = (entries.select("key", *[F.col(n).alias(f"{n}_{side}") for n in names]) for side in "ab")
+    differ = sum((F.bit_count(F.col(f"{bits}_a").bitwiseXOR(F.col(f"{bits}_b"))) for bits in ("bits_1", "bits_2")), F.lit(0))
+    alike = 100 * F.least("n_shingles_a", "n_shingles_b") >= percent * F.greatest("n_shingles_a", "n_shingles_b")
+    apart = (F.col("node_a") < F.col("node_b")) & (F.col("component_a") != F.col("component_b"))
+    met = one.join(other, "key").where(apart & alike & (differ <= _largest_difference(percent)))
+    return met.select(F.col("node_a").alias("a"), F.col("node_b").alias("b")).distinct()
+
+
+def joining_links(nodes: np.ndarray, components: np.ndarray, is_left: np.ndarray, sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
+    """Links that join components: each left set is compared with all right ones at once.
+
+    The shingles of the right sets are sorted, so a left set finds its common
+    shingles with every one of them by binary search.  Once two components are
+    joined, further links between them are left out.
+    """
+    left, right = np.flatnonzero(is_left), np.flatnonzero(~is_left)
+    if not len(left) or not len(right):
+        return []
+    sizes = np.array([len(sets[i]) for i in right])
+    shingle = np.concatenate([sets[i] for i in right])
+    order = np.argsort(shingle, kind="stable")
+    shingle, owner = shingle[order], np.repeat(np.arange(len(right)), sizes)[order]
+    joined, links = components.copy(), []
+    for i in left:
+        low, high = np.searchsorted(shingle, sets[i]), np.searchsorted(shingle, sets[i], "right")
+        counts = high - low
+        at = np.arange(counts.sum()) + np.repeat(low - np.concatenate([[0], np.cumsum(counts)[:-1]]), counts)
+        both = np.bincount(owner[at], minlength=len(right))
+        near = right[100 * both >= percent * (sizes + len(sets[i]) - both)]
+        for group in np.unique(joined[near]):
+            if group != joined[i]:
+                links.append((int(nodes[i]), int(nodes[near[joined[near] == group][0]])))
+                joined[joined == group] = joined[i]
+    return links
+
+
+def _dense_links(texts: DataFrame, classes: DataFrame, entries: DataFrame, percent: int, block: int) -> DataFrame:
+    """Links between components that meet under large keys.
+
+    Keys whose components meet form one cluster.  In it, all documents outside
+    the largest component are compared with all others on their full sets, inside
+    the tasks: only links that join components come out.  Both sides are cut into
+    blocks of about ``block`` shingles, and each pair of blocks is one piece of work.
+    """
+    meets = entries.where("component <> main").select(F.col("component").alias("a"), F.col("main").alias("b")).distinct()
+    clusters = connected_components(meets)
+    members = entries.select("node", "component", "n_shingles").distinct()
+    members = members.join(clusters.withColumnRenamed("component", "cluster").withColumnRenamed("node", "component"), "component", "left")
+    members = stored(members.withColumn("cluster", F.coalesce("cluster", "component")), "members")
+    sizes = members.groupBy("cluster", "component").agg(F.sum("n_shingles").alias("size")).groupBy("cluster").agg(
+        F.sum("size").alias("total"), F.max(F.struct("size", "component")).alias("main"))
+    sizes = stored(sizes.select(
+        "cluster", F.col("main.component").alias("main"), F.ceil(F.col("total") / block).alias("rights"),
+        F.ceil((F.col("total") - F.col("main.size")) / block).alias("lefts")), "clusters")
+    placed = with_small(members, sizes, "cluster").join(_texts(texts, classes, members.select("node")), "node")
+    own = F.xxhash64("node")
+    right = placed.select("*", F.lit(False).alias("is_left"), F.pmod(own, "rights").alias("right"), F.explode(F.expr("sequence(0L, lefts - 1)")).alias("left"))
+    left = placed.where("component <> main").select(
+        "*", F.lit(True).alias("is_left"), F.explode(F.expr("sequence(0L, rights - 1)")).alias("right"), F.pmod(own, "lefts").alias("left"))
+
+    def compare(block: pa.Table) -> pa.Table:
+        known: dict[int, np.ndarray] = {}
+        nodes = block["node"].to_numpy()
+        for node, text in zip(nodes.tolist(), block["text"]):
+            if node not in known:
+                known[node] = shingles(text.as_py())
+        is_left = block["is_left"].to_numpy(zero_copy_only=False)
+        links = joining_links(nodes, block["component"].to_numpy(), is_left, [known[n] for n in nodes.tolist()], percent)
+        return pa.table({"a": pa.array([a for a, _ in links], pa.int64()), "b": pa.array([b for _, b in links], pa.int64())})
+
+    dealt = left.union(right).select("cluster", "left", "right", "node", "component", "is_left", "text")
+    return dealt.groupBy("cluster", "left", "right").applyInArrow(compare, "a long, b long")
+
+
+def near_duplicate_groups(documents: DataFrame, percent: int = 75, small_key: int = 20, block: int = 500_000) -> DataFrame:
+    """``doc_id, n_shingles, component_id, kept, text_key`` for every row of ``documents``.
 
     Documents are linked if their sets of distinct five-word shingles share at
     least ``percent`` of their union; ``component_id`` is the smallest id that
-    links reach and ``kept`` marks its document.  Equal sets form one class by
+    links reach and ``kept`` marks its document.  Rows with equal sets form one class, by
     a 128-bit digest.  Classes that share one of 32 bands of four MinHash
     coordinates are compared on their full sets (a pair at 75% shares none
     with a chance of 0.0005%).  Only pairs within a component already found are
     left out, so the components are those of all such pairs.
 
-    Texts without words (null, empty or blank) are linked with nothing.  A row
-    with a null ``doc_id`` takes no part and keeps a null component.  Repeated
-    ids are one document: rows with the same id share their component.
+    First each class meets two others of each band.  Components that still share a
+    band are then compared pair by pair where it has at most ``small_key``
+    classes, and otherwise in blocks, see ``_dense_links``.
+
+    Each row is judged by its own text, whether its id is null or repeated; ids only
+    choose the document that is kept, the smallest with null last, and among rows of one
+    id the text with the smallest ``text_key`` (a 64-bit hash of it).  Rows that are equal
+    in both are kept or dropped together.  Texts without words (null, empty or
+    blank) are linked with nothing.  An empty table gives no rows; further
+    columns are ignored.
     """
-    signed = stored(_signatures(documents), "signatures")
-    with_words = signed.where("n_shingles > 0 and doc_id is not null")
-    classes = stored(
-        with_words.groupBy("set_1", "set_2").agg(
-            F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n_shingles"), F.first("bands").alias("bands"),
-            F.first("bits_1").alias("bits_1"), F.first("bits_2").alias("bits_2")),
-        "classes")
-    # Five standard deviations below the wanted similarity, as estimated from 128 bits.
-    share = percent / 100
-    least = share - 10 * (((1 + share) / 2) * ((1 - share) / 2) / (BANDS * ROWS)) ** 0.5
-    pairs = stored(_candidates(classes, least), "candidates")
-    ids = pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).distinct()
-    # Merge joins throughout: disk use then follows the input alike at every size.
-    texts = documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).join(ids.hint("merge"), "doc_id")
-    texts = stored(texts.dropDuplicates(["doc_id"]), "texts")
-    # First one pair for each document, to its smallest partner; then whatever still lies apart.
+    texts = documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).withColumn("text_key", F.xxhash64("text"))
+    signed = stored(_signatures(texts), "signatures")
+    with_words = signed.where("n_shingles > 0")
+    row = (F.isnull("doc_id").alias("no_id"), "doc_id", "text_key")
+    first = F.min(F.struct(*row, "n_shingles", "bits_1", "bits_2", "bands")).alias("first")
+    classes = with_words.groupBy("set_1", "set_2").agg(first, F.count(F.lit(1)).alias("copies"))
+    classes = stored(classes.select("set_1", "set_2", "copies", "first.*", F.monotonically_increasing_id().alias("node")), "classes")
+    pairs = stored(_candidates(classes, 1 - 2 * _largest_difference(percent) / (BANDS * ROWS)), "candidates")
+    known = _texts(texts, classes, pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct())
+    # First one pair for each class, to its smallest partner; then whatever still lies apart.
     nearest = pairs.groupBy("b").agg(F.min("a").alias("a")).select("a", "b")
-    links = stored(_verified(nearest, texts, percent), "links")
+    links = stored(_verified(nearest, known, percent), "links")
     rest = _apart(pairs.join(nearest, ["a", "b"], "left_anti"), connected_components(links))
-    links = links.union(stored(_verified(rest, texts, percent), "links"))
-    # Last, what these pairs left apart: first the closest partners, then every other pair that may be similar.
-    for count in (8, None):
-        missed = _pairs_apart(classes, connected_components(links), least, percent, count)
-        missed = stored(missed.join(pairs, ["a", "b"], "left_anti"), "candidates")
-        new = missed.select(F.col("a").alias("doc_id")).union(missed.select("b")).distinct().join(ids, "doc_id", "left_anti")
-        more = with_small(documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string")), stored(new, "ids"), "doc_id")
-        texts = texts.union(stored(more.dropDuplicates(["doc_id"]), "texts"))
-        ids = ids.union(new)
-        links = links.union(stored(_verified(missed, texts, percent), "links"))
-        pairs = pairs.union(missed)
-    # A repeated id with several texts joins their classes.
-    same = with_words.join(classes.select("set_1", "set_2", F.col("doc_id").alias("first_id")), ["set_1", "set_2"])
-    members = same.select("doc_id", "first_id").distinct()
-    components = connected_components(links.union(members.where("doc_id <> first_id").select("first_id", "doc_id")))
-    found = signed.join(components, "doc_id", "left")
-    component = F.coalesce("component_id", "doc_id")
-    return found.select("doc_id", "n_shingles", component.alias("component_id"),
-                        F.coalesce(F.col("doc_id") == component, F.lit(True)).alias("kept"))
+    links = links.union(stored(_verified(rest, known, percent), "links"))
+
+    entries = _mixed_entries(classes, connected_components(links))
+    met = stored(_small_key_pairs(entries.where(F.col("total") <= small_key), percent).join(pairs, ["a", "b"], "left_anti"), "candidates")
+    more = _texts(texts, classes, met.select(F.col("a").alias("node")).union(met.select("b")).distinct())
+    links = links.union(stored(_verified(met, more, percent), "links"))
+    dense = entries.where(F.col("total") > small_key)
+    if not dense.isEmpty():
+        links = links.union(stored(_dense_links(texts, classes, dense, percent, block), "links"))
+
+    components = connected_components(links)
+    placed = classes.join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    placed = stored(placed.select("set_1", "set_2", "copies", *row, "component"), "components")
+    roots = placed.groupBy("component").agg(F.min(F.struct(*row)).alias("kept"), F.count(F.lit(1)).alias("classes"))
+    placed = joined_evenly(placed.drop("no_id", "doc_id", "text_key"), stored(roots, "roots"), ["component"], "classes")
+    placed = stored(placed.select("set_1", "set_2", "copies", "kept"), "components")
+    found = joined_evenly(with_words, placed, ["set_1", "set_2"], "copies").select(
+        "doc_id", "n_shingles", F.col("kept.doc_id").alias("component_id"),
+        (F.col("doc_id").eqNullSafe(F.col("kept.doc_id")) & (F.col("text_key") == F.col("kept.text_key"))).alias("kept"), "text_key")
+    return found.union(signed.where("n_shingles = 0").select("doc_id", "n_shingles", "doc_id", F.lit(True), "text_key"))

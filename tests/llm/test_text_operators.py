@@ -165,6 +165,38 @@ def test_near_duplicates_match_all_pairs(spark, docs, empty):
     assert near_duplicates.near_duplicate_groups(empty).count() == 0
 
 
+@pytest.mark.parametrize("small_key, block", [(20, 500_000), (2, 2_000)])
+def test_rows_with_null_and_repeated_ids_are_judged_by_their_texts(spark, small_key, block):
+    texts = [prose(80) for _ in range(12)]
+    near = lambda text: " ".join(text.split()[:-2] + ["x"])
+    rows = [(i % 4, text) for i, text in enumerate(texts)]
+    rows += [(9, near(texts[5])), (None, near(texts[6])), (None, texts[6]), (None, prose(80)), (3, texts[0]), (0, texts[0]), (None, None)]
+    groups = near_duplicates.near_duplicate_groups(spark.createDataFrame(rows, "doc_id long, text string"), small_key=small_key, block=block)
+    keys = spark.createDataFrame(rows, "id long, text string").selectExpr("id", "text", "xxhash64(text) as text_key").distinct()
+    found = groups.distinct().join(keys, (keys.id.eqNullSafe(groups.doc_id)) & (keys.text_key == groups.text_key)).collect()
+    assert groups.count() == len(rows)
+    got = {(r.doc_id, r.text): (r.component_id, r.kept) for r in found}
+    assert got == {row: (row[0], True) for row in rows} | {
+        (9, near(texts[5])): (1, False), (None, near(texts[6])): (2, False), (None, texts[6]): (2, False), (3, texts[0]): (0, False)}
+
+
+def test_joining_links_tie_all_sets_that_are_similar_enough():
+    made = np.random.default_rng(1)
+    sets = [np.unique(made.integers(0, 40, 30).astype(np.uint64)) for _ in range(60)]
+    similar = lambda a, b: 100 * len(np.intersect1d(a, b)) >= 60 * len(np.union1d(a, b))
+    nodes = np.arange(60)
+
+    def groups(links) -> list[int]:
+        group = nodes.copy()
+        for a, b in links:
+            group[group == max(group[a], group[b])] = min(group[a], group[b])
+        return group.tolist()
+
+    links = near_duplicates.joining_links(np.tile(nodes, 2), np.tile(nodes, 2), np.repeat([True, False], 60), sets * 2, 60)
+    assert groups(links) == groups([(a, b) for a, b in itertools.combinations(range(60), 2) if similar(sets[a], sets[b])])
+    assert all(similar(sets[a], sets[b]) for a, b in links) and len(links) < 60
+
+
 def test_large_group_of_borderline_copies_matches_all_pairs(spark):
     """Most pairs lie just below the limit; only the first three copies link the others."""
     made, texts = random.Random(5), []
