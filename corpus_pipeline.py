@@ -7,7 +7,7 @@ sequences.  ``run`` applies all stages to a folder's ``documents`` table.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from padron.llm.decontamination import benchmark_matches
@@ -19,33 +19,34 @@ from padron.llm.text import stored
 from padron.llm.tokenizing import tokenizer_file
 
 
+def row_key() -> Column:
+    """A row's id and text in 64 bits, so that rows with null or repeated ids are told apart."""
+    return F.xxhash64(F.col("doc_id").cast("long"), F.xxhash64(F.col("text").cast("string")))
+
+
 def without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
-    """The documents whose id is not among the rejected ones; all columns are kept."""
-    ids = rejected.select(F.col("doc_id").alias("rejected_id")).where("rejected_id is not null").distinct()
-    return docs.join(ids, docs["doc_id"].cast("long") == ids["rejected_id"], "left_anti")
+    """The documents whose ``row_key`` is not among the rejected ones; all columns are kept."""
+    return docs.join(rejected.select(F.col("doc_id").alias("rejected")).distinct(), row_key() == F.col("rejected"), "left_anti")
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drops documents that fail the quality rules or are outliers; those without an id stay."""
-    return without(docs, judge_quality(docs).where("not kept"))
+    """Drops documents that fail the quality rules or are outliers."""
+    return without(docs, judge_quality(docs.withColumn("doc_id", row_key())).where("not kept"))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keeps the document with the smallest id of each group of near duplicates.
-
-    Of several rows with the kept id one stays; rows without an id all stay.
-    """
-    groups = stored(near_duplicate_groups(docs), "groups")
+    """Keeps the document with the smallest id of each group of near duplicates, and one of several equal rows."""
+    groups = near_duplicate_groups(docs).select(F.xxhash64("doc_id", "text_key").alias("doc_id"), "kept")
+    groups = stored(groups, "groups")
     kept = without(docs, groups.where("not kept"))
-    repeated = groups.where("doc_id is not null").groupBy("doc_id").count().where("count > 1")
-    if repeated.isEmpty():
+    if groups.where("kept").groupBy("doc_id").count().where("count > 1").isEmpty():
         return kept
-    return kept.where("doc_id is null").union(kept.where("doc_id is not null").dropDuplicates(["doc_id"]))
+    return kept.withColumn("row_key", row_key()).dropDuplicates(["row_key"]).drop("row_key")
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drops documents that hold an item of the ``benchmark`` table."""
-    return without(docs, benchmark_matches(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet")))
+    return without(docs, benchmark_matches(docs.withColumn("doc_id", row_key()), spark.read.parquet(f"{sf_dir}/benchmark.parquet")))
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
