@@ -269,8 +269,11 @@ def _dense_links(texts: DataFrame, classes: DataFrame, entries: DataFrame, perce
     members = stored(members.withColumn("cluster", F.coalesce("cluster", "component")), "members")
     sizes = members.groupBy("cluster", "component").agg(F.sum("n_shingles").alias("size")).groupBy("cluster").agg(
         F.sum("size").alias("total"), F.max(F.struct("size", "component")).alias("main"))
+    # The larger side is also cut for the sake of the tasks, but not into more than a tenth of a block.
+    tasks = F.lit(int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     sizes = stored(sizes.select(
-        "cluster", F.col("main.component").alias("main"), F.ceil(F.col("total") / block).alias("rights"),
+        "cluster", F.col("main.component").alias("main"),
+        F.ceil(F.greatest(F.col("total") / block, F.least(F.col("total") * 10 / block, tasks))).alias("rights"),
         F.ceil((F.col("total") - F.col("main.size")) / block).alias("lefts")), "clusters")
     placed = with_small(members, sizes, "cluster").join(_texts(texts, classes, members.select("node")), "node")
     own = F.xxhash64("node")
