@@ -23,14 +23,41 @@ def rnd(col: Column | str, places: int) -> Column:
     return F.round(c, places)
 
 
+# Amounts below this many whole units are counted in millionths with 64-bit integers.
+_COUNTED = 1e8
+
+
 def exact(col: Column | str) -> Column:
-    """An amount as a decimal of up to six places, so that sums do not depend on the order of rows."""
-    return (F.col(col) if isinstance(col, str) else col).cast("decimal(24,6)")
+    """An amount as a decimal of up to six places; NULL from 10^18 on."""
+    return (F.col(col) if isinstance(col, str) else col).try_cast("decimal(24,6)")
+
+
+def millionths(col: Column | str) -> Column:
+    """An amount in millionths as a 64-bit integer; NULL from 10^8 on."""
+    c = F.col(col) if isinstance(col, str) else col
+    return F.when(F.abs(c) < _COUNTED, F.rint(c * F.lit(1e6)).cast("long"))
+
+
+def whole_sum(number: Column) -> Column:
+    """The sum of 64-bit integers as a decimal.
+
+    Two plain sums, of millions and of what is left, take the place of one wide
+    one: neither can overflow before billions of rows.
+    """
+    millions = F.coalesce(F.sum(F.call_function("div", number, F.lit(1_000_000))), F.lit(0)).cast("decimal(20,0)")
+    return millions * F.lit(Decimal(1_000_000)) + F.coalesce(F.sum(number % 1_000_000), F.lit(0)).cast("decimal(20,0)")
 
 
 def exact_sum(col: Column | str) -> Column:
-    """The sum of the non-NULL amounts as a decimal; NULL if there are none."""
-    return F.sum(exact(col))
+    """The sum of the non-NULL amounts as a decimal of six places; NULL if there are none.
+
+    It does not depend on the order of rows.  Only amounts of 10^8 and more are
+    added as decimals, which takes several times as long.
+    """
+    c = F.col(col) if isinstance(col, str) else col
+    counted = whole_sum(millionths(c)).cast("decimal(32,0)") * F.lit(Decimal("0.000001"))
+    large = F.coalesce(F.sum(F.when(F.abs(c) >= _COUNTED, exact(c))), F.lit(0))
+    return F.when(F.count(c) > 0, (counted + large).cast("decimal(34,6)"))
 
 
 def rounded_quotient(num: Column, den: Column, places: int) -> Column:

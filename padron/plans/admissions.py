@@ -985,11 +985,12 @@ def priority_scorecard(p: DataFrame, limit: int | None = 30) -> DataFrame:
 
 
 def applicant_segments(p: DataFrame, limit: int | None = 40, small_region_rows: int = 100) -> DataFrame:
-    """Four overlapping applicant segments stacked with their criterion."""
-    small_regions = (
-        p.groupBy("departamento").agg(_rows().alias("_n")).where(F.col("_n") < small_region_rows).select("departamento")
-    )
-    in_small = p.join(small_regions, "departamento", "left_semi")
+    """Four overlapping applicant segments stacked with their criterion.
+
+    One scan counts the regions' rows and one finds the segments of every row.
+    """
+    regions = p.groupBy("departamento").agg((_rows() < small_region_rows).alias("_small"))
+    rows = p.join(regions, "departamento", "left")
     cols = ["uuid", "escuela", "departamento", "pago", "edad"]
     segments = [
         dict(name="ALTO_RENDIMIENTO", rank=1, where=F.col("pago") > 250, order_value=F.col("pago"),
@@ -1000,14 +1001,9 @@ def applicant_segments(p: DataFrame, limit: int | None = 40, small_region_rows:
         dict(name="JOVENES_TALENTO", rank=3,
              where=F.col("edad").between(16, 19) & F.col("modalidad").contains("OPORTUNIDAD") & (F.col("pago") > 100),
              order_value=F.col("edad"), criterion="Jóvenes de 16-19 años con modalidad oportunidad"),
+        dict(name="DIVERSIDAD_GEOGRAFICA", rank=4, where=F.col("_small") & _paid(), order_value=F.col("pago"),
+             criterion="Departamentos con menor representación"),
     ]
-    stacked = stack_segments(p, segments, cols).unionByName(
-        stack_segments(
-            in_small,
-            [dict(name="DIVERSIDAD_GEOGRAFICA", rank=4, where=_paid(), order_value=F.col("pago"),
-                  criterion="Departamentos con menor representación")],
-            cols,
-        )
-    )
+    stacked = stack_segments(rows, segments, cols)
     out = stacked.orderBy("prioridad_orden", "orden_valor", "uuid")
     return out.limit(limit) if limit is not None else out

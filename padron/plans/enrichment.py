@@ -8,7 +8,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from padron.functions.columns import classify, rnd
-from padron.operators.ranking import with_row_numbers, with_value_ranks
+from padron.operators.ranking import with_value_ranks
+from padron.operators.selection import with_tiles
 
 
 def programme_text_features(p: DataFrame, min_length: int = 10) -> DataFrame:
@@ -34,12 +35,12 @@ def programme_text_features(p: DataFrame, min_length: int = 10) -> DataFrame:
 def fee_age_numeric_features(p: DataFrame) -> DataFrame:
     """Scaled, root, power, log and exp features with global quartile and age percentile.
 
-    The quartile (ties by uuid, then edad) and the percent rank of age are
-    computed from count histograms, not from a window over the whole table.
+    The quartile (ties by uuid, then edad) comes from comparing each row with the
+    three rows where quartiles begin, and the percent rank of age from a table of
+    counts; the rows themselves are neither sorted nor shuffled.
     """
-    rows = p.where((F.col("pago") > 0) & F.col("edad").isNotNull()).select("uuid", "edad", "pago")
-    base = rows
-    rows = with_row_numbers(rows, "pago", ["uuid", "edad"], names={"ntile:4": "cuartil_pago"})
+    base = p.where((F.col("pago") > 0) & F.col("edad").isNotNull()).select("uuid", "edad", "pago")
+    rows = with_tiles(base, ["pago", "uuid", "edad"], 4, "cuartil_pago")
     rows = with_value_ranks(rows, "edad", names={"percent_rank": "percentil_edad"}, stats_from=base)
     return rows.select(
         "uuid",

@@ -14,7 +14,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from padron.functions.columns import exact, exact_sum, rnd, rounded_deviation, rounded_mean, rounded_quotient
+from padron.functions.columns import (
+    exact, exact_sum, millionths, rnd, rounded_deviation, rounded_mean, rounded_quotient, whole_sum,
+)
 from padron.operators.groups import compare_periods, split_hot_key_join
 from padron.operators.ranking import ntile_of, sorted_with_ties_in_input_order
 
@@ -52,6 +54,12 @@ def _total(col: Column | str) -> Column:
     return rnd(exact_sum(col), 2).cast("double")
 
 
+def _net_sum(gross: str, discount: str) -> Column:
+    """The exact sum of the charges less their discounts, over the rows that have both."""
+    both = F.col(gross).isNotNull() & F.col(discount).isNotNull()
+    return exact_sum(F.when(both, F.col(gross))) - exact_sum(F.when(both, F.col(discount)))
+
+
 def _mean(col: str) -> Column:
     """The unrounded mean from the exact sum, so that it is the same however rows are dealt."""
     return F.try_divide(exact_sum(col).cast("double"), F.count(col).cast("double"))
@@ -82,7 +90,6 @@ def recent_park_charges(c: DataFrame, from_year: int = 2020, min_charge: float =
 
 def patrol_net_by_district_period(c: DataFrame) -> DataFrame:
     """Gross patrol charges, discounts and net per district and integer year."""
-    net = exact(SERENAZGO) - exact(DESC_SER)
     return (
         c.where(_not_null(SERENAZGO, "distrito"))
         .groupBy("distrito", "periodo")
@@ -90,7 +97,7 @@ def patrol_net_by_district_period(c: DataFrame) -> DataFrame:
             _rows().alias("total_predios"),
             _total(SERENAZGO).alias("total_serenazgo_bruto"),
             _total(DESC_SER).alias("total_descuentos"),
-            _total(net).alias("total_serenazgo_neto"),
+            rnd(_net_sum(SERENAZGO, DESC_SER), 2).cast("double").alias("total_serenazgo_neto"),
             rounded_mean(PCT, 2).alias("promedio_participacion"),
         )
         .orderBy("distrito", "periodo")
@@ -219,22 +226,31 @@ def collection_efficiency(c: DataFrame, limit: int | None = 15) -> DataFrame:
     return out.limit(limit) if limit is not None else out
 
 
+def _percent_hundredths(gross: str, discount: str) -> Column:
+    """The share of a charge left after its discount, in hundredths of a percent, rounded half away from zero.
+
+    0 for a charge of 0.  Amounts below 10^8 are divided as 64-bit integers.
+    """
+    size = F.abs(millionths(gross))
+    net = millionths(gross) - millionths(discount)
+    units = F.call_function("div", F.abs(net) * 20_000 + size, F.nullif(size, F.lit(0)) * 2)
+    wide = rounded_quotient((exact(gross) - exact(discount)) * 100, exact(gross), 2) * 100
+    return F.when(exact(gross) == 0, F.lit(0).cast("long")).when(
+        net.isNotNull(), F.when((net < 0) != (F.col(gross) < 0), -units).otherwise(units)).otherwise(wide.cast("long"))
+
+
 def efficiency_by_period(c: DataFrame, min_rows: int = 10) -> DataFrame:
     """Patrol collection efficiency, spread and score per integer year and district."""
-    gross = exact(SERENAZGO)
-    net = gross - exact(DESC_SER)
-    eff = F.when(gross != 0, rounded_quotient(net * 100, gross, 2)).otherwise(F.lit(0))
-    rows = c.where(F.col("periodo").isNotNull() & gross.isNotNull()).select(
-        "periodo", "distrito", gross.alias("_g"), net.alias("_n"), eff.alias("_e")
-    )
     agg = (
-        rows.groupBy("periodo", "distrito")
+        c.where(F.col("periodo").isNotNull() & F.col(SERENAZGO).isNotNull())
+        .select("periodo", "distrito", SERENAZGO, DESC_SER, _percent_hundredths(SERENAZGO, DESC_SER).alias("_e"))
+        .groupBy("periodo", "distrito")
         .agg(
             _rows().alias("registros"),
-            rounded_mean("_e", 2).alias("eficiencia_promedio"),
-            rounded_deviation("_e", 2).alias("variabilidad_eficiencia"),
-            exact_sum("_g").alias("total_bruto"),
-            exact_sum("_n").alias("total_neto"),
+            rounded_quotient(whole_sum(F.col("_e")), F.count("_e") * 100, 2).cast("double").alias("eficiencia_promedio"),
+            rounded_deviation(F.col("_e") / 100.0, 2).alias("variabilidad_eficiencia"),
+            exact_sum(SERENAZGO).alias("total_bruto"),
+            _net_sum(SERENAZGO, DESC_SER).alias("total_neto"),
         )
         .where(F.col("registros") > min_rows)
     )
