@@ -235,8 +235,10 @@ def _percent_hundredths(gross: str, discount: str) -> Column:
     net = millionths(gross) - millionths(discount)
     units = F.call_function("div", F.abs(net) * 20_000 + size, F.nullif(size, F.lit(0)) * 2)
     wide = rounded_quotient((exact(gross) - exact(discount)) * 100, exact(gross), 2) * 100
-    return F.when(exact(gross) == 0, F.lit(0).cast("long")).when(
-        net.isNotNull(), F.when((net < 0) != (F.col(gross) < 0), -units).otherwise(units)).otherwise(wide.cast("long"))
+    signed = F.when((net < 0) != (F.col(gross) < 0), -units).otherwise(units)
+    # Decimals are only worked out for rows with a larger amount.
+    return F.when(size == 0, F.lit(0).cast("long")).when(net.isNotNull(), signed).when(
+        F.col(gross).isNotNull() & F.col(discount).isNotNull(), wide.cast("long"))
 
 
 def efficiency_by_period(c: DataFrame, min_rows: int = 10) -> DataFrame:
