@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from padron.plans import admissions as adm
+from padron.plans import billing
 from padron.plans import enrichment as enr
 from padron.plans import municipal as mun
 from padron.plans import quality
@@ -493,3 +494,21 @@ def patrol_change_by_taxpayer(spark, data_dir):
 
 def taxpayer_period_counts(spark, data_dir):
     return mun.taxpayer_period_counts(charges(spark, data_dir))
+
+
+# ---------------------------------------------------------------- statements and reviews of charges
+
+def annual_charge_statement(spark, data_dir):
+    return billing.annual_charge_statement(charges(spark, data_dir))
+
+
+def taxpayer_billing_spells(spark, data_dir):
+    return billing.taxpayer_billing_spells(charges(spark, data_dir))
+
+
+def taxpayer_yearly_changes(spark, data_dir):
+    return billing.taxpayer_yearly_changes(charges(spark, data_dir))
+
+
+def unusually_high_charges(spark, data_dir):
+    return billing.unusually_high_charges(charges(spark, data_dir))
