@@ -14,11 +14,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from padron.plans import admissions as adm
-from padron.plans import billing
+from padron.plans import applications, billing
 from padron.plans import enrichment as enr
 from padron.plans import municipal as mun
 from padron.plans import quality
-from padron.session import fresh_output_dir
+from padron.session import fresh_output_dir, written
 from padron.sources import delimited, sqldump
 from padron.sources.tables import (
     APPLICANT_LINES,
@@ -512,3 +512,32 @@ def taxpayer_yearly_changes(spark, data_dir):
 
 def unusually_high_charges(spark, data_dir):
     return billing.unusually_high_charges(charges(spark, data_dir))
+
+
+# ---------------------------------------------------------------- clean, complete and published applications
+
+def clean_applications(spark, data_dir):
+    """Write the merged applications and return them as read back."""
+    return written(applications.clean_applications(applicants(spark, data_dir)), "postulaciones")
+
+
+def repair_applicant_places(spark, data_dir):
+    """Write the register of place codes and fill missing places from it."""
+    p = applicants(spark, data_dir)
+    return applications.repair_applicant_places(p, written(applications.place_register(p), "lugares"))
+
+
+def reapplication_paths(spark, data_dir):
+    return applications.reapplication_paths(applicants(spark, data_dir))
+
+
+def publishable_applications(spark, data_dir):
+    return applications.publishable_applications(applicants(spark, data_dir))
+
+
+def common_applicant_profiles(spark, data_dir):
+    return applications.common_applicant_profiles(applicants(spark, data_dir))
+
+
+def expected_fees(spark, data_dir):
+    return applications.expected_fees(applicants(spark, data_dir))
