@@ -541,3 +541,13 @@ def common_applicant_profiles(spark, data_dir):
 
 def expected_fees(spark, data_dir):
     return applications.expected_fees(applicants(spark, data_dir))
+
+
+# ---------------------------------------------------------------- faults and profiles of deliveries
+
+def applicant_file_errors(spark, data_dir):
+    return delimited.applicant_file_errors(load_table(spark, data_dir, APPLICANT_LINES))
+
+
+def column_profiles(spark, data_dir):
+    return quality.column_profiles({name: load_table(spark, data_dir, name) for name in (APPLICANTS, CHARGES)})

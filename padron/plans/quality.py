@@ -7,7 +7,10 @@ These views size both problems before any report groups by those columns.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Mapping
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from padron.plans.admissions import ALL_COLUMNS
@@ -64,3 +67,54 @@ def district_name_variants(c: DataFrame) -> DataFrame:
         F.sum("filas").over(w).alias("filas_normalizado"),
         F.count(F.lit(1)).over(w).alias("variantes"),
     ).orderBy(F.desc("filas_normalizado"), F.desc("filas"), "distrito")
+
+
+def _plain_number(value: Column) -> Column:
+    """A double's shortest text without exponent and with at least one decimal place."""
+    text = value.cast("string")
+    digits = F.regexp_replace(F.regexp_extract(text, r"^-?([\d.]+)E", 1), r"\.0?$|\.", "")
+    power = F.regexp_extract(text, r"E(-?\d+)$", 1).try_cast("int")
+    whole = F.concat(F.rpad(F.substring(digits, F.lit(1), power + 1), power + 1, F.lit("0")), F.lit("."),
+                     F.coalesce(F.nullif(F.substring(digits, power + 2, F.length(digits)), F.lit("")), F.lit("0")))
+    small = F.concat(F.lit("0."), F.repeat(F.lit("0"), -power - 1), digits)
+    plain = F.concat(F.when(value < 0, "-").otherwise(""), F.when(power >= 0, whole).otherwise(small))
+    return F.when(value == 0, "0.0").when(power.isNotNull(), plain).otherwise(text)
+
+
+def column_profiles(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """Type, gaps, distinct values, extremes and commonest value of every column, also of empty tables.
+
+    Values are counted once per column and value before anything else, so a
+    frequent value is one row from then on.  Numbers are compared by size, texts by code point.
+    """
+    profiles = []
+    for table, df in tables.items():
+        kinds = {f.name: f.dataType.simpleString() for f in df.schema.fields}
+        cell = lambda c: F.struct(
+            F.lit(c).alias("columna"),
+            (F.lit(None) if kinds[c] == "string" else F.col(c)).cast("double").alias("number"),
+            (F.col(c) if kinds[c] == "string" else F.lit(None)).cast("string").alias("text"))
+        counts = df.select(F.explode(F.array(*map(cell, kinds))).alias("_c")).groupBy("_c.columna", "_c.number", "_c.text").agg(
+            F.count(F.lit(1)).alias("n"))
+        value = F.when(F.col("number").isNotNull() | F.col("text").isNotNull(), F.struct("number", "text"))
+        found = counts.withColumn("value", value).groupBy("columna").agg(
+            F.sum("n").alias("filas"),
+            F.sum(F.when(F.col("value").isNull(), F.col("n")).otherwise(0)).alias("nulos"),
+            F.sum(F.when(F.col("text").rlike(r"(?U)^\s*$"), F.col("n")).otherwise(0)).alias("vacios"),
+            F.count("value").alias("distintos"),
+            F.min("value").alias("minimo"),
+            F.max("value").alias("maximo"),
+            F.min(F.when(F.col("value").isNotNull(), F.struct((-F.col("n")).alias("n"), "value"))).alias("most"),
+        )
+        listed = df.sparkSession.createDataFrame([(table, c, k) for c, k in kinds.items()], "tabla string, columna string, tipo string")
+
+        def as_text(v: Column) -> Column:
+            number = v["number"]
+            return F.coalesce(v["text"], F.when(F.col("tipo") == "double", _plain_number(number)).otherwise(number.cast("decimal(20,0)").cast("string")))
+
+        profiles.append(listed.join(found, "columna", "left").select(
+            "tabla", "columna", "tipo",
+            *[F.coalesce(F.col(c), F.lit(0)).alias(c) for c in ("filas", "nulos", "vacios", "distintos")],
+            as_text(F.col("minimo")).alias("minimo"), as_text(F.col("maximo")).alias("maximo"),
+            as_text(F.col("most.value")).alias("frecuente"), F.coalesce(-F.col("most.n"), F.lit(0)).alias("veces")))
+    return reduce(DataFrame.unionByName, profiles)
