@@ -44,3 +44,15 @@ def written(df: DataFrame, name: str) -> DataFrame:
     path = fresh_output_dir(df.sparkSession, name)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def move(spark: SparkSession, source: str, target: str) -> bool:
+    """Renames a file or folder on any storage that Spark can reach; False, with nothing done, if ``target`` exists."""
+    path = spark._jvm.org.apache.hadoop.fs.Path
+    files = path(source).getFileSystem(spark._jsc.hadoopConfiguration())
+    if files.exists(path(target)):
+        return False
+    files.mkdirs(path(target).getParent())
+    if not files.rename(path(source), path(target)):
+        raise OSError(f"could not rename {source} to {target}")
+    return True

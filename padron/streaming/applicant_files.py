@@ -1,65 +1,54 @@
 """Continuous ingest of applicant files arriving in a landing folder.
 
-Each arriving file is read whole as bytes (a file is the unit in which lists
-are delivered), split into numbered lines, and typed with exactly the batch
-rules of ``padron.sources.delimited``.  Every step is row-local, so the query
-is a stateless append stream: the parquet sink and the checkpoint log record
-which files were committed, and a restart after a stop at any point neither
-loses a file nor writes a line twice.
+The stream watches file names only.  The files of each batch are then read in
+splits, so that one large file is parsed by many tasks, numbered by counting
+the lines of each split, and typed by the batch rules of
+``padron.sources.delimited``.  A batch appears in the table in one step, and a
+restart after a stop at any point neither loses a file nor writes a line twice.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import re
+import uuid
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from padron.sources.delimited import checked_header, header_names, header_positions, typed_applicants
+from padron.session import move, written
+from padron.sources.delimited import parse_applicant_lines
 
-BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
+FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
 
-def file_lines(files: DataFrame, encoding: str = "ISO-8859-1") -> DataFrame:
-    """Data lines of whole files with their file's validated header positions.
+def numbered_lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+    """``archivo, linea, contenido``: the lines of whole files, numbered from 1 in each file.
 
-    Input rows are files (``path``, ``content``); output rows are
-    ``archivo``, ``linea`` (1-based), ``texto`` and the header positions.
+    Splits are read by separate tasks.  A line's number is its place in its
+    split plus the lines of the file's earlier splits.  The lines are written
+    once before they are counted, as another read could split the files elsewhere.
     """
-    text = F.decode(F.col("content"), encoding)
-    lines = F.transform(F.split(text, "\n", -1), lambda x: F.regexp_replace(x, r"\r+$", ""))
-    with_lines = files.select(
-        F.element_at(F.split(F.col("path"), "/"), -1).alias("archivo"),
-        lines.alias("_lines"),
-    )
-    nonblank = F.filter(F.col("_lines"), lambda x: x != "")
-    with_header = with_lines.select(
-        "archivo",
-        "_lines",
-        # A file with no non-blank line has no header and no data: it yields no rows.
-        F.when(
-            F.size(nonblank) > 0, checked_header(header_names(F.try_element_at(nonblank, F.lit(1))), F.col("archivo"))
-        ).alias("_names"),
-        F.array_position(F.col("_lines"), F.try_element_at(nonblank, F.lit(1))).alias("_hline"),
-    )
-    positions = header_positions(F.col("_names"))
-    exploded = with_header.select(
-        "archivo", "_hline", *positions, F.posexplode("_lines").alias("_pos", "texto")
+    plain = [re.sub(r"([\\\[\]{}*?])", r"\\\1", path) for path in paths]  # names are no patterns
+    name = F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B")))  # given as in a URL
+    lines = written(
+        spark.read.option("lineSep", "\n").text(plain).select(
+            name.alias("archivo"),
+            F.col("_metadata.file_block_start").alias("_split"),
+            F.monotonically_increasing_id().alias("_place"),
+            F.col("value").cast("binary").alias("contenido"),
+        ),
+        "arrived-lines",
     )
-    at_cols = [c for c in exploded.columns if c.startswith("_at_")]
-    return exploded.where((F.col("_pos") + 1 > F.col("_hline")) & (F.col("texto") != "")).select(
-        "archivo", (F.col("_pos") + 1).cast("long").alias("linea"), "texto", *at_cols
+    earlier = Window.partitionBy("archivo").orderBy("_split").rowsBetween(Window.unboundedPreceding, -1)
+    splits = (
+        lines.groupBy("archivo", "_split")
+        .agg(F.min("_place").alias("_first"), F.count(F.lit(1)).alias("_lines"))
+        .withColumn("_before", F.coalesce(F.sum("_lines").over(earlier), F.lit(0)))
     )
-
-
-def applicant_file_stream(
-    spark: SparkSession, landing_dir: str, pattern: str = "*.csv", max_files_per_trigger: int | None = None
-) -> DataFrame:
-    """Streaming DataFrame of typed applicant rows from files in ``landing_dir``."""
-    reader = spark.readStream.format("binaryFile").schema(BINARY_FILE_SCHEMA).option("pathGlobFilter", pattern)
-    if max_files_per_trigger is not None:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    files = reader.load(landing_dir)
-    return typed_applicants(file_lines(files), on_fraction="null")
+    number = F.col("_before") + F.col("_place") - F.col("_first") + 1
+    return lines.join(splits, ["archivo", "_split"]).select("archivo", number.alias("linea"), "contenido")
 
 
 def start_applicant_ingest(
@@ -68,18 +57,36 @@ def start_applicant_ingest(
     table_dir: str,
     checkpoint_dir: str,
     available_now: bool = True,
-    max_files_per_trigger: int | None = None,
+    max_files_per_trigger: int = 1000,
     processing_time: str | None = None,
+    pattern: str = "*.csv",
 ) -> StreamingQuery:
     """Start appending typed applicant rows to the parquet table at ``table_dir``.
 
     ``available_now`` processes every file present and stops; otherwise the
     query keeps running with ``processing_time`` triggers.
+
+    The table has one partition ``lote`` per batch.  A batch is written aside,
+    under ``_intentos``, and then renamed into place, so the storage must
+    rename folders in one step.  What a stopped attempt leaves there is never
+    read.  A table belongs to one ``checkpoint_dir``: a batch whose partition
+    exists is taken as done.
     """
-    stream = applicant_file_stream(spark, landing_dir, max_files_per_trigger=max_files_per_trigger)
-    writer = stream.writeStream.format("parquet").option("checkpointLocation", checkpoint_dir).outputMode("append")
+
+    def ingest(files: DataFrame, batch: int) -> None:
+        paths = [row["path"] for row in files.collect()]
+        if paths:
+            attempt = f"{table_dir}/_intentos/{batch}-{uuid.uuid4().hex[:12]}"
+            parse_applicant_lines(numbered_lines(spark, paths), "null").write.parquet(attempt)
+            move(spark, attempt, f"{table_dir}/lote={batch}")
+
+    files = (
+        spark.readStream.format("binaryFile").schema(FILE_SCHEMA).option("pathGlobFilter", pattern)
+        .option("maxFilesPerTrigger", max_files_per_trigger).load(landing_dir).select("path")
+    )
+    writer = files.writeStream.foreachBatch(ingest).option("checkpointLocation", checkpoint_dir)
     if available_now:
         writer = writer.trigger(availableNow=True)
     elif processing_time:
         writer = writer.trigger(processingTime=processing_time)
-    return writer.start(table_dir)
+    return writer.start()

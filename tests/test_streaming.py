@@ -5,10 +5,12 @@ from __future__ import annotations
 import os
 import tempfile
 
+import pytest
 from pyspark.sql import Row
 
 from padron.sources.delimited import APPLICANT_COLUMNS, parse_applicant_lines
-from padron.streaming.applicant_files import start_applicant_ingest
+from padron.streaming import applicant_files
+from padron.streaming.applicant_files import numbered_lines, start_applicant_ingest
 
 from tests.compare import as_multiset
 
@@ -57,3 +59,45 @@ def test_stream_restart_no_loss_no_repeat(spark):
     assert as_multiset(got.select(*expected.columns).collect()) == as_multiset(expected.collect())
     row = got.where("archivo = 'LISTA_2.csv' AND linea = 3").first()
     assert row["pago"] == 1000 and row["edad"] == 19
+
+
+def test_lines_of_split_files_keep_their_numbers(spark, tmp_path):
+    """Blank lines, CR LF ends, bytes that are no UTF-8 and a last line without an end; many splits a file."""
+    files = {
+        "a b.csv": b"".join(b"%d \xf1;x\r\n" % i + b"\n" * (i % 3) for i in range(4000)) + b"last",
+        "[c]*.csv": b"\n\nonly\n",
+    }
+    for name, data in files.items():
+        (tmp_path / name).write_bytes(data)
+    size = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "3000")
+    try:
+        found = numbered_lines(spark, [f"file:{tmp_path}/{name}" for name in files])
+        assert found.select("archivo").distinct().count() == 2
+        got = {(r["archivo"], r["linea"]): bytes(r["contenido"]) for r in found.collect()}
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+    assert got == {(n, i): line for n, data in files.items() for i, line in enumerate(data.removesuffix(b"\n").split(b"\n"), 1)}
+
+
+@pytest.mark.parametrize("after_move", [False, True])
+def test_stop_in_mid_batch_loses_and_repeats_nothing(spark, tmp_path, monkeypatch, after_move):
+    """The batch stops just before or just after its rows appear in the table."""
+    landing, table, ckpt = (str(tmp_path / d) for d in ("llegada", "tabla", "progreso"))
+    os.makedirs(landing)
+    _write(landing, "LISTA_1.csv", _file_lines(1))
+    move = applicant_files.move
+
+    def stop(*args):
+        if after_move:
+            move(*args)
+        raise RuntimeError("stopped for the test")
+
+    with monkeypatch.context() as patched:
+        patched.setattr(applicant_files, "move", stop)
+        with pytest.raises(Exception, match="stopped for the test"):
+            start_applicant_ingest(spark, landing, table, ckpt).awaitTermination()
+    _write(landing, "LISTA_2.csv", _file_lines(2))
+    start_applicant_ingest(spark, landing, table, ckpt).awaitTermination()
+    rows = spark.read.parquet(table).select("archivo", "linea").collect()
+    assert sorted(map(tuple, rows)) == [(f"LISTA_{k}.csv", i) for k in (1, 2) for i in (2, 3, 4)]
