@@ -300,10 +300,9 @@ def multi_period_taxpayers(c: DataFrame, entries_per_bucket: int = 2_000_000, or
 
     The list holds every non-NULL stored period of the taxpayer's rows,
     repeats kept, and is repeated on each of the taxpayer's distinct
-    (district, parks charge) rows.  It is built from per-period counts (one
-    entry per taxpayer and distinct period), so the aggregation never
-    gathers a taxpayer's rows, and expanded once per taxpayer before the
-    join copies it to each triple.
+    (district, parks charge) rows.  It travels as one count per distinct
+    period and is expanded where it meets the taxpayer's triples, once for
+    each bucket of them.
 
     The output of a taxpayer is its list length times its triples, which
     for one large taxpayer can be most of all output bytes, so the join is
@@ -327,11 +326,11 @@ def multi_period_taxpayers(c: DataFrame, entries_per_bucket: int = 2_000_000, or
             F.sort_array(F.collect_list(F.struct("periodo_texto", "_k"))).alias("_pk"),
         )
         .where(F.col("num_periodos") > 1)
-        .select("cod_contribuyente", "num_periodos", "_len", periods.alias("periodos"))
     )
     triples = c.select(F.col("cod_contribuyente").alias("_cod"), "distrito", PARQUE).distinct()
     out = split_hot_key_join(
-        lists, triples, ["cod_contribuyente"], ["_cod"], pairs_per_bucket=entries_per_bucket, left_weight=F.col("_len")
+        lists, triples, ["cod_contribuyente"], ["_cod"], pairs_per_bucket=entries_per_bucket, left_weight=F.col("_len"),
+        left_values={"periodos": periods},
     ).select("cod_contribuyente", "num_periodos", "periodos", "distrito", PARQUE)
     if not ordered:
         return out
