@@ -146,13 +146,10 @@ def score_texts(documents: DataFrame, held_out: Column, vocabulary: str, common_
     def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         lattice = Lattice(pieces, inner, last)
         for batch in batches:
-            scores = []
-            for word, known in zip(batch["word"].to_pylist(), batch["n_train"].to_pylist()):
-                parts = math.exp(lattice.log_probability(word)) if len(word) < 100 else 0.0
-                if known or parts:
-                    scores.append(math.log10((known + (distinct + 1) * parts) / (total + distinct + 1)))
-                else:
-                    scores.append((lattice.log_probability(word) + math.log((distinct + 1) / (total + distinct + 1))) / math.log(10))
+            with np.errstate(divide="ignore"):  # an unseen word has no share of its own
+                known = np.log(batch["n_train"].to_numpy().astype(float))
+            parts = np.fromiter(map(lattice.log_probability, batch["word"].to_pylist()), float, len(known))
+            scores = (np.logaddexp(known, parts + math.log(distinct + 1)) - math.log(total + distinct + 1)) / math.log(10)
             yield pa.RecordBatch.from_arrays([*(batch[c] for c in ("word", "n_train", "n_all")), pa.array(scores, pa.float64())],
                                              names=["word", "n_train", "n_all", "score"])
 
