@@ -15,7 +15,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from padron.llm import lm_scoring, packing, quality, token_counts
+from padron.llm import lm_scoring, packing, quality, token_counts, url_filter
 from padron.llm.tokenizing import TextEncoder, tokenizer_file
 
 WORDS = ["ba", "keto", "lum", "Dorim", "sa", "ventu", "pri", "oxa", "#mel", "tundra", "quill|", "fen", "é", "日本"]
@@ -124,3 +124,17 @@ def test_counts_under_edits_of_a_table(spark, texts):
     found = token_counts.edited_token_counts(spark.createDataFrame(rows, schema), path).collect()
     assert sorted((r.doc_id or -1, r.n_tokens, r.n_tokens_edited) for r in found) == sorted(wanted)
     assert token_counts.edited_token_counts(spark.createDataFrame([], schema), path).count() == 0
+
+
+def test_url_model_judges_hosts_without_a_rule(spark):
+    """The rules label one host of each kind; addresses of the same two forms on other hosts are held out."""
+    made, urls = random.Random(6), []
+    for i in range(400):
+        host = ("spam.net" if i % 2 else "news.net") if i < 300 else f"h{i}.site.io"
+        digits = "".join(made.choice("0123456789") for _ in range(made.randint(12, 30)))
+        words = "/".join(made.choice(["city", "sport", "people", "market"]) for _ in range(made.randint(1, 3)))
+        urls.append((i, f"http://{host}/{digits}?a={digits}&b=1&c=2" if i % 2 else f"http://{host}/{words}"))
+    rules = (url_filter.UrlRule("spam.net/", "block"), url_filter.UrlRule("news.net/", "allow"))
+    found = url_filter.judge_urls(spark.createDataFrame(urls, "page_id long, url string"), rules).collect()
+    right = {r.page_id: r.verdict == ("block" if r.page_id % 2 else "allow") for r in found}
+    assert all(right[i] for i in range(300)) and sum(right[i] for i in range(300, 400)) >= 95
