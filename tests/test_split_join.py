@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from collections import Counter
 
+from pyspark.sql import functions as F
+
 from padron.operators.groups import split_hot_key_join
 from padron.plans import municipal as mun
 
@@ -74,6 +76,18 @@ def test_weighted_left_rows_give_more_buckets(spark):
     assert sorted((r["k"], r["v"]) for r in got.collect()) == sorted((k, v) for k in (1, 2) for v in range(20))
 
 
+def test_long_values_are_made_after_the_join(spark):
+    """A long value that is sorted for the join, once per bucket, fills an executor's memory."""
+    left = spark.createDataFrame([(1, "x", 1000), (2, "y", 3)], "k int, l string, n int")
+    right = spark.createDataFrame([(k, i % 90) for k in (1, 2) for i in range(100)] + [(1, None)], "j int, v int")
+    got = split_hot_key_join(
+        left, right, ["k"], ["j"], pairs_per_bucket=500, left_weight="n", left_values={"long": F.repeat("l", F.col("n"))})
+    want = Counter((k, t * n, v) for k, t, n in [(1, "x", 1000), (2, "y", 3)] for v in [*[i % 90 for i in range(100)], *[None][: k == 1]])
+    plan = got._jdf.queryExecution().sparkPlan().toString().splitlines()
+    assert [i for i, line in enumerate(plan) if "repeat(l" in line][-1] < [i for i, line in enumerate(plan) if "Join" in line][0]
+    assert Counter((r["k"], r["long"], r["v"]) for r in got.collect()) == want
+
+
 def test_split_plan_is_deterministic(spark):
     """Buckets come from row content, so a task run again puts each row where it went before."""
     left = spark.createDataFrame([(1, "x")], "k int, l string")
