@@ -106,7 +106,8 @@ def column_profiles(tables: Mapping[str, DataFrame]) -> DataFrame:
             F.max("value").alias("maximo"),
             F.min(F.when(F.col("value").isNotNull(), F.struct((-F.col("n")).alias("n"), "value"))).alias("most"),
         )
-        listed = df.sparkSession.createDataFrame([(table, c, k) for c, k in kinds.items()], "tabla string, columna string, tipo string")
+        names = [F.struct(F.lit(table).alias("tabla"), F.lit(c).alias("columna"), F.lit(k).alias("tipo")) for c, k in kinds.items()]
+        listed = df.sparkSession.range(1).select(F.inline(F.array(*names)))
 
         def as_text(v: Column) -> Column:
             number = v["number"]
