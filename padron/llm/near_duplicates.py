@@ -10,7 +10,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from padron.llm.text import joined_evenly, lower_words, stored, with_small
+from padron.llm.text import joined_evenly, lower_words, possible_matches, stored, with_small
 
 WORDS = 5
 BANDS, ROWS = 32, 4
@@ -122,10 +122,9 @@ def _candidates(classes: DataFrame, least: float) -> DataFrame:
             yield pa.RecordBatch.from_arrays([pa.array(found[0]), pa.array(found[1])], names=["a", "b"])
 
     entries = classes.select("node", "bits_1", "bits_2", F.posexplode("bands").alias("band", "key"))
-    turned = F.expr("shiftleft(bits_1, band * 2) | shiftrightunsigned(bits_2, 64 - band * 2)")
-    entries = entries.select("key", turned.alias("turned"), "node", "bits_1", "bits_2")
-    ordered = entries.repartitionByRange("key", "turned", "node").sortWithinPartitions("key", "turned", "node")
-    return ordered.drop("turned").mapInArrow(meet, "a long, b long").distinct()
+    order = ("key", F.expr("shiftleft(bits_1, band * 2) | shiftrightunsigned(bits_2, 64 - band * 2)"), "node")
+    ordered = entries.repartitionByRange(*order).sortWithinPartitions(*order)
+    return ordered.drop("band").mapInArrow(meet, "a long, b long").distinct()
 
 
 def _largest_difference(percent: int) -> float:
@@ -138,7 +137,8 @@ def _largest_difference(percent: int) -> float:
 def _texts(texts: DataFrame, classes: DataFrame, nodes: DataFrame) -> DataFrame:
     """``node, text`` of the given nodes."""
     wanted = stored(classes.select("node", "text_key").join(nodes, "node"), "nodes")
-    return stored(with_small(texts, wanted, "text_key").select("node", "text").dropDuplicates(["node"]), "texts")
+    asked = possible_matches(texts, wanted, "text_key").dropDuplicates(["text_key"])
+    return stored(with_small(asked, wanted, "text_key").select("node", "text"), "texts")
 
 
 def _verified(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
@@ -212,7 +212,7 @@ def _mixed_entries(classes: DataFrame, components: DataFrame) -> DataFrame:
     keys = entries.groupBy("key", "component").agg(F.count(F.lit(1)).alias("size")).groupBy("key").agg(
         F.count(F.lit(1)).alias("groups"), F.sum("size").alias("total"), F.max(F.struct("size", "component")).alias("main"))
     keys = stored(keys.where("groups > 1").select("key", "total", F.col("main.component").alias("main")), "mixed-keys")
-    return stored(joined_evenly(entries, keys, ["key"], "total"), "mixed-entries")
+    return stored(joined_evenly(possible_matches(entries, keys, "key"), keys, ["key"], "total"), "mixed-entries")
 
 
 def _small_key_pairs(entries: DataFrame, percent: int) -> DataFrame:

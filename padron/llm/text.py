@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from padron.session import fresh_output_dir
@@ -38,6 +40,23 @@ def with_small(df: DataFrame, small: DataFrame, on: str, most_rows: int = 20_000
     return df.join(F.broadcast(small) if small.count() <= most_rows else small, on)
 
 
+def possible_matches(df: DataFrame, table: DataFrame, on: str, bits_per_row: int = 16, most_words: int = 2**22) -> DataFrame:
+    """``df`` without nearly all rows that find no key in a stored table; no row that finds one is lost.
+
+    A join that few rows survive then has to deal only these by key.  Each key of the
+    table sets three bits in one of many 64-bit words (a Bloom filter), which are sent to
+    all workers; about one row in a hundred stays without having a key there.  Beyond
+    ``most_words`` the filter grows no further, and more rows stay.
+    """
+    words = min(most_words, table.count() * bits_per_row // 64 + 1)
+    own = F.xxhash64(on)
+    word = F.pmod(own, F.lit(words))
+    places = [F.shiftrightunsigned(own, at).cast("int").bitwiseAND(63) for at in (40, 48, 56)]
+    mask = reduce(Column.bitwiseOR, [F.call_function("shiftleft", F.lit(1).cast("long"), p) for p in places])
+    marks = table.groupBy(word.alias("__word")).agg(F.bit_or(mask).alias("__marks"))
+    return df.join(F.broadcast(marks), word == F.col("__word")).where(F.col("__marks").bitwiseAND(mask) == mask).select(*df.columns)
+
+
 def joined_evenly(rows: DataFrame, table: DataFrame, on: list[str], count: str, most_keys: int = 2_000) -> DataFrame:
     """``rows`` joined with a stored table of one row per key, so that no key gathers its rows in one task.
 

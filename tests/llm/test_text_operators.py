@@ -16,7 +16,7 @@ import pytest
 
 from padron.llm import lm_scoring, near_duplicates, packing, quality, secret_scan, token_counts, token_files, toxicity, url_filter
 from padron.llm.decontamination import BlockMaxIndex, benchmark_matches, overlap
-from padron.llm.text import plain_words
+from padron.llm.text import plain_words, possible_matches
 from padron.llm.tokenizing import TextEncoder, tokenizer_file
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, part string"
@@ -165,6 +165,19 @@ def test_near_duplicates_match_all_pairs(spark, docs, empty):
     assert near_duplicates.near_duplicate_groups(empty).count() == 0
 
 
+def test_possible_matches_keep_every_match_and_few_other_rows(spark):
+    """Rows that cannot match are left out before a join deals the others by key."""
+    rows = spark.range(-50_000, 50_000).selectExpr("id", "id * 7919 as key", "'text' as text")
+    wanted = rows.where("id % 4 = 0").select("key")
+    kept = possible_matches(rows, wanted, "key")
+    assert kept.columns == rows.columns
+    assert kept.join(wanted, "key").count() == 25_000
+    assert kept.count() < 25_000 + 0.03 * 75_000
+    assert possible_matches(rows, wanted.limit(0), "key").count() == 0
+    crowded = possible_matches(rows, wanted, "key", most_words=64)
+    assert crowded.join(wanted, "key").count() == 25_000
+
+
 @pytest.mark.parametrize("small_key, block", [(20, 500_000), (2, 2_000)])
 def test_rows_with_null_and_repeated_ids_are_judged_by_their_texts(spark, small_key, block):
     texts = [prose(80) for _ in range(12)]
