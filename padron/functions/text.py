@@ -4,13 +4,9 @@ from __future__ import annotations
 
 import unicodedata
 from collections.abc import Sequence
-from functools import reduce
-from operator import or_
 
-import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
 
 # Latin letters with an accent, and the same letters without it.
 _LETTERS = [(chr(c), unicodedata.normalize("NFD", chr(c))[0]) for c in range(0xC0, 0x250)]
@@ -28,20 +24,16 @@ def plain_name(text: Column) -> Column:
     return one_spaced(F.upper(F.translate(F.regexp_replace(text, r"\p{M}", ""), ACCENTED, PLAIN)))
 
 
-@F.pandas_udf(StringType())
-def _composed(texts: pd.Series) -> pd.Series:
-    return texts.map(lambda t: unicodedata.normalize("NFC", t), na_action="ignore")
+def composed(text: Column) -> Column:
+    """The text in composed form (NFC), by the ICU library that Spark brings.
 
+    Characters below U+0300 are composed already, so only texts with others are handed over.
+    """
+    nfc = F.java_method(F.lit("com.ibm.icu.text.Normalizer"), F.lit("compose"), text, F.lit(False))
+    return F.when(text.rlike(r"[^\x{0}-\x{2FF}]"), nfc).otherwise(text)
 
-def tidied(df: DataFrame, columns: Sequence[str], empty_to_null: bool = False) -> DataFrame:
-    """``df`` with the texts of ``columns`` in upper case, composed (NFC) and single-spaced.
 
-    Characters below U+0300 are composed already, so only rows with others
-    leave the JVM.
-    """
-    clean = df.withColumns({c: one_spaced(F.upper(c)) for c in columns})
-    if empty_to_null:
-        clean = clean.withColumns({c: F.nullif(F.col(c), F.lit("")) for c in columns})
-    decomposed = reduce(or_, [F.coalesce(F.col(c).rlike(r"[^\x{0}-\x{2FF}]"), F.lit(False)) for c in columns])
-    composed = clean.where(decomposed).withColumns({c: _composed(c) for c in columns})
-    return clean.where(~decomposed).unionByName(composed)
+def tidied(df: DataFrame, columns: Sequence[str], empty_to_null: bool = False) -> DataFrame:
+    """``df`` with the texts of ``columns`` in upper case, composed (NFC) and single-spaced."""
+    clean = df.withColumns({c: composed(one_spaced(F.upper(c))) for c in columns})
+    return clean.withColumns({c: F.nullif(F.col(c), F.lit("")) for c in columns}) if empty_to_null else clean
